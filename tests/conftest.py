@@ -56,7 +56,7 @@ def oracle(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None

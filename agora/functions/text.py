@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def fold(text: str | None) -> str | None:
@@ -24,7 +25,7 @@ def fold(text: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_batch(values: pd.Series) -> pd.Series:
     return values.map(fold, na_action="ignore")
 

@@ -16,6 +16,11 @@ A hot key is spread over as many tasks as it has chunks, and the summary window
 sees one row per key and chunk. With ``key=None`` the scan is global (one
 running value over all events); its summary window holds one row per chunk of
 the whole time range, so global scans use short chunks (minutes).
+
+Each scan reads its input twice (rows and summaries), so chained scans would
+multiply the plan; every scan therefore starts from a reliable checkpoint of
+its input, written to the cluster's checkpoint folder, which keeps the input's
+partitioning and bounds the lineage.
 """
 
 from __future__ import annotations
@@ -46,6 +51,11 @@ def _outer(key: str | None) -> Window:
     return Window.partitionBy(*_keys(key)).orderBy(CHUNK)
 
 
+def _stable(df: DataFrame) -> DataFrame:
+    """The scan input, checkpointed so both of its uses read it once."""
+    return df.checkpoint(eager=True)
+
+
 def _ordering(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
@@ -55,6 +65,7 @@ def exclusive_last(df: DataFrame, key: str | None, order: list[str], value: Colu
 
     ``df`` must carry the chunk column (see :func:`with_chunk`).
     """
+    df = _stable(df)
     staged = df.withColumn("_q_v", value)
     before = _inner(key, order).rowsBetween(Window.unboundedPreceding, -1)
     staged = staged.withColumn("_q_local", F.last("_q_v", ignorenulls=True).over(before))
@@ -92,6 +103,7 @@ def running_sum_and_min(
     carried offset is the sum of earlier totals, and the carried minimum is the
     lowest ``offset + s`` of earlier chunks.
     """
+    df = _stable(df)
     window = _inner(key, order)
     staged = df.withColumn("_q_d", F.coalesce(value.cast("long"), F.lit(0)))
     staged = staged.withColumn("_q_s", F.sum("_q_d").over(window.rowsBetween(Window.unboundedPreceding, 0)))
@@ -109,6 +121,7 @@ def running_sum_and_min(
 
 def exclusive_sum(df: DataFrame, key: str | None, order: list[str], value: Column, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's earlier rows (0 on the first)."""
+    df = _stable(df)
     before = _inner(key, order).rowsBetween(Window.unboundedPreceding, -1)
     staged = df.withColumn("_q_d", F.coalesce(value.cast("long"), F.lit(0)))
     staged = staged.withColumn("_q_local", F.coalesce(F.sum("_q_d").over(before), F.lit(0)))
@@ -129,6 +142,7 @@ def exclusive_sum(df: DataFrame, key: str | None, order: list[str], value: Colum
 
 def exclusive_max(df: DataFrame, key: str | None, order: list[str], value: Column, out: str) -> DataFrame:
     """Add ``out``: the largest ``value`` among the key's earlier rows, else NULL."""
+    df = _stable(df)
     before = _inner(key, order).rowsBetween(Window.unboundedPreceding, -1)
     staged = df.withColumn("_q_v", value).withColumn("_q_local", F.max("_q_v").over(before))
     summary = staged.groupBy(*_keys(key), CHUNK).agg(F.max("_q_v").alias("_q_high"))

@@ -43,29 +43,39 @@ def daily_active_users(logs: DataFrame, action_type: DataFrame, status_type: Dat
     )
 
 
-def rolling_active_users(logs: DataFrame) -> DataFrame:
+def rolling_active_users(logs: DataFrame, windows: tuple[int, int] = (7, 30)) -> DataFrame:
     """Distinct accounts over the trailing 7 and 30 days of each active day.
 
-    Each distinct (account, day) pair is spread over the 30 days whose windows
-    contain it; a second aggregation keeps one row per (day, account).
+    Each account's distinct active days are turned into non-overlapping
+    intervals of days whose trailing window contains it (from an active day up
+    to the window length, or to the day before its next active day). A count
+    of accounts is then +1 where an interval starts and -1 after it ends,
+    summed per day and accumulated over the calendar, so the work is one row
+    per account-day, whatever the window length. The per-account window sees
+    at most one row per calendar day, even for the busiest account.
     """
+    short, long_ = windows
     days = logs.select(day_of("time").alias("day")).distinct()
-    pairs = logs.where(F.col("user_id").isNotNull()).select("user_id", day_of("time").alias("seen")).distinct()
-    covered = pairs.select(
-        "user_id",
-        "seen",
-        F.explode(F.sequence(F.col("seen"), F.date_add("seen", 29))).alias("day"),
-    )
-    per_user = covered.groupBy("day", "user_id").agg(F.max("seen").alias("last_seen"))
-    counts = per_user.groupBy("day").agg(
-        F.count_if(F.datediff("day", "last_seen") < 7).cast("long").alias("users_7d"),
-        F.count(F.lit(1)).alias("users_30d"),
-    )
-    return days.join(counts, "day", "left").select(
+    seen = logs.where(F.col("user_id").isNotNull()).select("user_id", day_of("time").alias("day")).distinct()
+    nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    spans = seen.withColumn("_next", nxt)
+    deltas = []
+    for width, name in ((short, "users_7d"), (long_, "users_30d")):
+        end = F.least(F.date_add("day", width - 1), F.coalesce(F.date_sub("_next", 1), F.date_add("day", width - 1)))
+        opened = spans.select("day", F.lit(name).alias("w"), F.lit(1).alias("d"))
+        closed = spans.select(F.date_add(end, 1).alias("day"), F.lit(name).alias("w"), F.lit(-1).alias("d"))
+        deltas += [opened, closed]
+    stacked = deltas[0].unionByName(deltas[1]).unionByName(deltas[2]).unionByName(deltas[3])
+    per_day = stacked.groupBy("day").pivot("w", ["users_7d", "users_30d"]).agg(F.sum("d"))
+    spine = days.select("day").unionByName(per_day.select("day")).distinct()
+    filled = spine.join(per_day, "day", "left").fillna(0, ["users_7d", "users_30d"])
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = filled.select(
         "day",
-        F.coalesce("users_7d", F.lit(0)).cast("long").alias("users_7d"),
-        F.coalesce("users_30d", F.lit(0)).cast("long").alias("users_30d"),
+        F.sum("users_7d").over(running).cast("long").alias("users_7d"),
+        F.sum("users_30d").over(running).cast("long").alias("users_30d"),
     )
+    return totals.join(days, "day", "left_semi")
 
 
 def signup_retention(logs: DataFrame, action_type: DataFrame, status_type: DataFrame, weeks: int = 8) -> DataFrame:

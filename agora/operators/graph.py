@@ -33,12 +33,15 @@ def reply_edges(messages: DataFrame, topics: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300
+    spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500
 ) -> DataFrame:
     """Weighted PageRank with dangling nodes spreading their rank evenly; ranks sum to 1.
 
     ``r(v) = (1-d)/N + d * (sum over u->v of r(u) w/out(u) + sum over dangling r/N)``,
-    iterated until the total absolute change falls below ``tol``.
+    iterated until the total absolute change falls below ``tol``; the distance to
+    the fixed point is then below ``tol * d / (1 - d)``. Ranks are cached per
+    iteration and checkpointed every few iterations to cut the lineage; the rank
+    vector has one row per account.
     """
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint(eager=True)

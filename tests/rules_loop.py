@@ -44,9 +44,11 @@ def replay(root: str) -> pd.DataFrame:
             expected = forum > 0
         elif act == "delete_topic":
             expected = li and ut > 0
-        out.append((int(rec.id), uid, reg, li, ut, forum, act, rec.status,
-                    None if expected is None else ("success" if expected else "error"), rec.time))
+        row = [int(rec.id), uid, reg, li, ut, forum, act, rec.status,
+               None if expected is None else ("success" if expected else "error"), rec.time]
+        out.append(row)
         if uid is None:
+            row += [False, forum]
             continue
         if act == "registration" and not reg:
             registered.add(uid)
@@ -61,5 +63,7 @@ def replay(root: str) -> pd.DataFrame:
         elif act == "delete_topic" and li and owned[uid] > 0:
             owned[uid] -= 1
             forum -= 1
+        row += [logged_in[uid], forum]
     return pd.DataFrame(out, columns=["id", "user_id", "registered", "logged_in", "user_topics",
-                                      "forum_topics", "action", "status", "expected_status", "time"])
+                                      "forum_topics", "action", "status", "expected_status", "time",
+                                      "logged_in_after", "forum_after"])

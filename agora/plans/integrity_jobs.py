@@ -13,7 +13,9 @@ from agora import schema as S
 from agora.operators import integrity as I
 from agora.operators import rebuild as B
 from agora.session import output_path
+from agora.sources.tables import create_tables as create_into
 from agora.sources.tables import read_table, read_tables, table_counts, write_table
+from agora.sources.tables import reset_tables as reset_into
 
 
 def _all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -74,14 +76,14 @@ def dedupe_logs(spark: SparkSession, root: str, out: str | None = None) -> DataF
     target = out or output_path(spark, "dedupe_logs")
     deduped.write.mode("errorifexists").parquet(f"{target}/_deduped_with_copies")
     kept = spark.read.parquet(f"{target}/_deduped_with_copies")
-    write_table(kept, target, "logs", mode="errorifexists")
+    write_table(kept, target, "logs")
     return kept
 
 
 def _rebuild(spark: SparkSession, root: str, name: str, build, out: str | None) -> DataFrame:
     tables = [read_table(spark, root, n) for n in ("logs", "payloads", "action_type", "status_type")]
     target = out or output_path(spark, f"materialize_{name}")
-    write_table(build(*tables), target, name, mode="errorifexists")
+    write_table(build(*tables), target, name)
     return read_table(spark, target, name)
 
 
@@ -116,7 +118,7 @@ def delete_topics_cascade(spark: SparkSession, root: str, ids: DataFrame, out: s
     new = I.delete_topics(read_table(spark, root, "topics"), read_table(spark, root, "messages"), ids)
     target = out or output_path(spark, "delete_topics_cascade")
     for name in ("topics", "messages"):
-        write_table(new[name], target, name, mode="errorifexists")
+        write_table(new[name], target, name)
     return read_table(spark, target, "topics").select(F.lit("topics").alias("table_name"), "id").unionByName(
         read_table(spark, target, "messages").select(F.lit("messages").alias("table_name"), "id")
     )
@@ -138,7 +140,7 @@ def delete_users_set_null(spark: SparkSession, root: str, ids: DataFrame, out: s
         raise RuntimeError("accounts to delete are still referenced by topics or messages")
     target = out or output_path(spark, "delete_users_set_null")
     for name in ("users", "topics", "messages", "logs"):
-        write_table(new[name], target, name, mode="errorifexists")
+        write_table(new[name], target, name)
     return read_table(spark, target, "logs")
 
 
@@ -148,22 +150,15 @@ def reset_tables(spark: SparkSession, root: str, out: str | None = None) -> Data
     Returns the row count of every table read back. New ids start at 1 because
     ids are always assigned above the largest stored id.
     """
-    from agora.sources.tables import RESET_ORDER, empty_table
-
     target = out or output_path(spark, "reset_tables")
-    for name in RESET_ORDER:
-        write_table(empty_table(spark, name), target, name, mode="errorifexists")
-    for name in S.LOOKUP_TABLES:
-        write_table(read_table(spark, root, name), target, name, mode="errorifexists")
+    reset_into(spark, root, target)
     return table_counts(spark, target, S.FORUM_TABLES)
 
 
 def create_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Create every table in a fresh folder: lookups seeded, fact tables empty."""
-    from agora.sources.tables import create_tables as create
-
     target = out or output_path(spark, "create_tables")
-    create(spark, target)
+    create_into(spark, target)
     return table_counts(spark, target, S.FORUM_TABLES)
 
 

@@ -7,15 +7,16 @@ from pyspark.sql import types as T
 
 
 def write_report_csv(df: DataFrame, path: str, order_by: str = "day") -> None:
-    """Write a report as one CSV file with a header, replacing earlier output.
+    """Write a report as one CSV file with a header into the new folder ``path``.
 
     Reports hold one row per day or week, so gathering them into one partition
-    is bounded by the calendar, not by the size of the log.
+    is bounded by the calendar, not by the size of the log. Each run writes a
+    new folder; the newest one is the current report.
     """
     (
         df.coalesce(1)
         .sortWithinPartitions(order_by)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .csv(path)
     )

@@ -58,8 +58,12 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in S.SCHEMAS[name].fields])
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as table ``name``; the log is partitioned by calendar day."""
+def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as table ``name``; the log is partitioned by calendar day.
+
+    A new table may not replace an existing one: jobs that change a table write
+    the new version to a fresh folder, and only ``append`` adds to a table.
+    """
     out = _conform(df, name)
     writer = out
     if name in PARTITION_COLUMN:
@@ -76,7 +80,7 @@ def append_rows(df: DataFrame, root: str, name: str) -> None:
 
 
 def create_tables(spark: SparkSession, root: str) -> None:
-    """Create every forum table: lookups seeded, fact tables empty."""
+    """Create every forum table under a new ``root``: lookups seeded, fact tables empty."""
     for name in S.LOOKUP_TABLES:
         write_table(lookup_frame(spark, name), root, name)
     for name in S.FACT_TABLES:
@@ -87,14 +91,17 @@ def create_tables(spark: SparkSession, root: str) -> None:
 RESET_ORDER = ("logs", "payloads", "messages", "topics", "users")
 
 
-def reset_tables(spark: SparkSession, root: str) -> None:
-    """Empty the log and the entity tables and keep the lookups.
+def reset_tables(spark: SparkSession, root: str, target: str) -> None:
+    """Write the empty state of ``root`` to the new folder ``target``: the log and
+    the entity tables empty with their declared schemas, the lookups unchanged.
 
-    New ids are always one above the largest stored id, so empty tables restart
-    numbering at 1. Running it twice leaves the same state as once.
+    New ids are always one above the largest stored id, so the empty tables
+    restart numbering at 1. The tables under ``root`` are left as they are.
     """
     for name in RESET_ORDER:
-        write_table(empty_table(spark, name), root, name)
+        write_table(empty_table(spark, name), target, name)
+    for name in S.LOOKUP_TABLES:
+        write_table(read_table(spark, root, name), target, name)
 
 
 def table_counts(spark: SparkSession, root: str, names=S.FORUM_TABLES) -> DataFrame:

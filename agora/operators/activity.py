@@ -16,7 +16,8 @@ from agora.operators import sequence as Q
 from agora.operators.logs import ERROR, in_period, is_success, succeeded, unique_events, with_labels
 
 
-def _labelled(logs: DataFrame, action_type: DataFrame, status_type: DataFrame | None = None, how="left"):
+def labelled_events(logs: DataFrame, action_type: DataFrame, status_type: DataFrame | None = None, how="left"):
+    """One row per log id with its account, action and status labels, and time."""
     events = unique_events(logs, "user_id", "action_id", "status_type_id", "time")
     return with_labels(events, action_type, status_type, how=how)
 
@@ -55,20 +56,29 @@ def rolling_active_users(logs: DataFrame, windows: tuple[int, int] = (7, 30)) ->
     at most one row per calendar day, even for the busiest account.
     """
     short, long_ = windows
-    days = logs.select(day_of("time").alias("day")).distinct()
-    seen = logs.where(F.col("user_id").isNotNull()).select("user_id", day_of("time").alias("day")).distinct()
+    pairs = logs.select("user_id", day_of("time").alias("day")).distinct()
+    days = pairs.select("day").distinct()
     nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    spans = seen.withColumn("_next", nxt)
-    deltas = []
-    for width, name in ((short, "users_7d"), (long_, "users_30d")):
-        end = F.least(F.date_add("day", width - 1), F.coalesce(F.date_sub("_next", 1), F.date_add("day", width - 1)))
-        opened = spans.select("day", F.lit(name).alias("w"), F.lit(1).alias("d"))
-        closed = spans.select(F.date_add(end, 1).alias("day"), F.lit(name).alias("w"), F.lit(-1).alias("d"))
-        deltas += [opened, closed]
-    stacked = deltas[0].unionByName(deltas[1]).unionByName(deltas[2]).unionByName(deltas[3])
-    per_day = stacked.groupBy("day").pivot("w", ["users_7d", "users_30d"]).agg(F.sum("d"))
-    spine = days.select("day").unionByName(per_day.select("day")).distinct()
-    filled = spine.join(per_day, "day", "left").fillna(0, ["users_7d", "users_30d"])
+    spans = pairs.where(F.col("user_id").isNotNull()).withColumn("_next", nxt)
+
+    def end(width: int) -> F.Column:
+        last = F.date_add("day", width - 1)
+        return F.date_add(F.least(last, F.coalesce(F.date_sub("_next", 1), last)), 1)
+
+    changes = F.array(
+        F.struct(F.col("day").alias("day"), F.lit(1).alias("d7"), F.lit(1).alias("d30")),
+        F.struct(end(short).alias("day"), F.lit(-1).alias("d7"), F.lit(0).alias("d30")),
+        F.struct(end(long_).alias("day"), F.lit(0).alias("d7"), F.lit(-1).alias("d30")),
+    )
+    per_day = (
+        spans.select(F.explode(changes).alias("c"))
+        .groupBy(F.col("c.day").alias("day"))
+        .agg(F.sum("c.d7").alias("users_7d"), F.sum("c.d30").alias("users_30d"))
+    )
+    spine = days.select("day", F.lit(0).alias("users_7d"), F.lit(0).alias("users_30d"))
+    filled = per_day.unionByName(spine).groupBy("day").agg(
+        F.sum("users_7d").alias("users_7d"), F.sum("users_30d").alias("users_30d")
+    )
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     totals = filled.select(
         "day",
@@ -81,19 +91,20 @@ def rolling_active_users(logs: DataFrame, windows: tuple[int, int] = (7, 30)) ->
 def signup_retention(logs: DataFrame, action_type: DataFrame, status_type: DataFrame, weeks: int = 8) -> DataFrame:
     """Weekly retention by registration cohort, for offsets 0 to ``weeks``.
 
-    Offsets whose week starts after the log's last day are left out.
+    The log is read once and reduced to one row per (account, week); cohorts,
+    activity and the log's last day all come from that. Offsets whose week
+    starts after the log's last day are left out.
     """
     rows = with_labels(logs.select("user_id", "action_id", "status_type_id", "time"), action_type, status_type)
-    known = rows.where(F.col("user_id").isNotNull())
-    cohorts = (
-        known.where(succeeded("registration"))
-        .groupBy("user_id")
-        .agg(week_of(F.min("time")).alias("cohort_week"))
+    weekly = rows.groupBy("user_id", week_of("time").alias("week")).agg(
+        F.max(succeeded("registration").cast("int")).alias("_reg"), F.max(day_of("time")).alias("_last")
     )
-    last_day = logs.select(F.max(day_of("time"))).scalar()
-    user_weeks = known.select("user_id", week_of("time").alias("week")).distinct()
+    last_day = weekly.agg(F.max("_last")).scalar()
+    user_weeks = weekly.where(F.col("user_id").isNotNull())
+    cohorts = user_weeks.where(F.col("_reg") == 1).groupBy("user_id").agg(F.min("week").alias("cohort_week"))
     active = (
-        user_weeks.join(cohorts, "user_id")
+        user_weeks.select("user_id", "week")
+        .join(cohorts, "user_id")
         .withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
         .where(F.col("week_offset").between(0, weeks))
         .groupBy("cohort_week", "week_offset")
@@ -111,14 +122,13 @@ def signup_retention(logs: DataFrame, action_type: DataFrame, status_type: DataF
     )
 
 
-def user_activity_profile(logs: DataFrame, action_type: DataFrame, status_type: DataFrame) -> DataFrame:
-    """Per account: events, successful posts, topics and logins, first and last seen, active days."""
-    events = _labelled(logs, action_type, status_type).where(F.col("user_id").isNotNull())
+def profile_aggregates() -> list[F.Column]:
+    """Aggregates of an account's profile over its labelled events."""
 
     def n(title: str) -> F.Column:
         return F.count_if(succeeded(title)).cast("long")
 
-    return events.groupBy("user_id").agg(
+    return [
         F.count(F.lit(1)).alias("events"),
         n("write_message").alias("messages"),
         n("create_topic").alias("topics_created"),
@@ -127,7 +137,13 @@ def user_activity_profile(logs: DataFrame, action_type: DataFrame, status_type:
         F.min("time").alias("first_seen"),
         F.max("time").alias("last_seen"),
         F.count_distinct(day_of("time")).alias("active_days"),
-    )
+    ]
+
+
+def user_activity_profile(logs: DataFrame, action_type: DataFrame, status_type: DataFrame) -> DataFrame:
+    """Per account: events, successful posts, topics and logins, first and last seen, active days."""
+    events = labelled_events(logs, action_type, status_type).where(F.col("user_id").isNotNull())
+    return events.groupBy("user_id").agg(*profile_aggregates())
 
 
 def top_posters(logs: DataFrame, action_type: DataFrame, status_type: DataFrame, k: int = 10) -> DataFrame:
@@ -136,7 +152,7 @@ def top_posters(logs: DataFrame, action_type: DataFrame, status_type: DataFrame,
     The top-k is taken per partition before the merge, so only ``k`` rows per
     task reach the final step.
     """
-    events = _labelled(logs, action_type, status_type)
+    events = labelled_events(logs, action_type, status_type)
     counts = (
         events.where(succeeded("write_message") & F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -152,7 +168,7 @@ def top_posters(logs: DataFrame, action_type: DataFrame, status_type: DataFrame,
 
 def hourly_activity_profile(logs: DataFrame, action_type: DataFrame, status_type: DataFrame) -> DataFrame:
     """Rows and success share per hour of day and action; unknown actions left out."""
-    events = _labelled(logs, action_type, status_type, how="inner")
+    events = labelled_events(logs, action_type, status_type, how="inner")
     return events.groupBy(F.hour("time").alias("hour"), "action").agg(
         F.count(F.lit(1)).alias("events"),
         ratio(F.count_if(is_success()), F.count(F.lit(1))).alias("success_share"),
@@ -176,7 +192,7 @@ def error_bursts(
     logs: DataFrame, action_type: DataFrame, status_type: DataFrame, min_events: int = 10, min_share: float = 0.5
 ) -> DataFrame:
     """Clock hours in which an action failed at least ``min_share`` of ``min_events`` or more rows."""
-    events = _labelled(logs, action_type, status_type, how="inner")
+    events = labelled_events(logs, action_type, status_type, how="inner")
     counts = events.groupBy(hour_of("time").alias("hour"), "action").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("status") == ERROR).cast("long").alias("errors"),
@@ -200,7 +216,7 @@ def gap_days(logs: DataFrame, start: str, end: str) -> DataFrame:
 
 def first_post_delay(logs: DataFrame, action_type: DataFrame, status_type: DataFrame) -> DataFrame:
     """Time from each account's first successful registration to its first later message."""
-    events = _labelled(logs, action_type, status_type).where(F.col("user_id").isNotNull())
+    events = labelled_events(logs, action_type, status_type).where(F.col("user_id").isNotNull())
     registered = (
         events.where(succeeded("registration")).groupBy("user_id").agg(F.min("time").alias("registered_time"))
     )

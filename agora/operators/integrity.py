@@ -121,8 +121,34 @@ def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphaned references for all seven foreign keys of the schema."""
-    return _union([orphans(tables[c], c, col, tables[p], pc) for c, col, p, pc, _ in S.FOREIGN_KEYS])
+    """Orphaned references for all seven foreign keys of the schema.
+
+    Each child table is read once: its references are stacked as (reference,
+    value) rows, their distinct values are anti-joined with the stacked parent
+    keys, and only the missing values are joined back to find the rows.
+    """
+    frames = []
+    for child in dict.fromkeys(c for c, *_ in S.FOREIGN_KEYS):
+        keys = [(col, parent, pc) for c, col, parent, pc, _ in S.FOREIGN_KEYS if c == child]
+        refs = F.array(
+            *[F.struct(F.lit(f"{child}.{col}").alias("reference"), F.col(col).cast("long").alias("value")) for col, _, _ in keys]
+        )
+        stacked = (
+            tables[child]
+            .select(F.col(S.PRIMARY_KEY[child]).cast("long").alias("row_id"), F.explode(refs).alias("_r"))
+            .select("row_id", "_r.reference", "_r.value")
+            .where(F.col("value").isNotNull())
+        )
+        parents = _union(
+            [
+                tables[parent].select(F.lit(f"{child}.{col}").alias("reference"), F.col(pc).cast("long").alias("value"))
+                for col, parent, pc in keys
+            ]
+        )
+        missing = stacked.select("reference", "value").distinct().join(parents, ["reference", "value"], "left_anti")
+        rows = stacked.join(missing, ["reference", "value"], "left_semi")
+        frames.append(rows.select("reference", "row_id", F.col("value").alias("missing_value")).distinct())
+    return _union(frames)
 
 
 RULES = ("duplicate_key", "duplicate_label", "null_required", "too_long", "orphan_reference")

@@ -92,4 +92,5 @@ def with_action(
     """Rows with the named action and status; an unknown name matches nothing."""
     acts = action_type.where(F.col("title") == action).select(F.col("id").alias("action_id"))
     stats = status_type.where(F.col("name") == status).select(F.col("id").alias("status_type_id"))
-    return logs.join(acts, "action_id", "left_semi").join(stats, "status_type_id", "left_semi")
+    kept = logs.join(acts, "action_id", "left_semi").join(stats, "status_type_id", "left_semi")
+    return kept.select(*logs.columns)

@@ -147,3 +147,33 @@ def topics_change_percent(spark: SparkSession, root: str, start: str = REPORT_ST
     net = C.net_change("topics_created", "topics_deleted")
     return daily.select("day", net.alias("net"), "topics_yesterday",
                         C.change_pct(net, "topics_yesterday").alias("topics_change_percent"))
+
+
+FILTER_PERIOD_SQL = f"""
+SELECT * FROM logs WHERE time >= DATE '{REPORT_START}' AND time < DATE '{REPORT_END}' + INTERVAL 1 DAY
+"""
+
+FILTER_ACTION_STATUS_SQL = """
+SELECT * FROM logs
+WHERE action_id IN (SELECT id FROM action_type WHERE title = 'write_message')
+  AND status_type_id IN (SELECT id FROM status_type WHERE name = 'success')
+"""
+
+TO_DAY_SQL = "SELECT id, time, CAST(time AS DATE) AS day FROM logs"
+
+DAY_AFTER_SQL = """
+SELECT day, CAST(day + INTERVAL 1 DAY AS DATE) AS next_day FROM (SELECT DISTINCT CAST(time AS DATE) AS day FROM logs)
+"""
+
+ANONYMOUS_FLAG_SQL = "SELECT id, user_id, CASE WHEN user_id IS NULL THEN 1 ELSE 0 END AS anonymous FROM messages"
+
+LOAD_SUMMARY_SQL = """
+SELECT COUNT(*) AS rows_appended,
+       COUNT(*) FILTER (WHERE action_id IN (SELECT id FROM action_type WHERE title = 'registration')
+                        AND status_type_id IN (SELECT id FROM status_type WHERE name = 'success')) AS successful_registrations
+FROM (SELECT DISTINCT id, action_id, status_type_id FROM logs)
+"""
+
+ASSIGN_IDS_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY time, id) AS new_id, id, time FROM (SELECT DISTINCT id, time FROM logs)
+"""

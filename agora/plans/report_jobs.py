@@ -179,3 +179,36 @@ SELECT week, CAST(new_users AS BIGINT) AS new_users, CAST(total_messages AS BIGI
          AS anonymous_percentage
 FROM w ORDER BY week
 """
+
+
+_RANGE = f"""
+WITH l AS (
+    SELECT DISTINCT * FROM logs
+    WHERE time >= DATE '{REPORT_START}' AND time < DATE '{REPORT_END}' + INTERVAL 1 DAY
+),
+ok AS (
+    SELECT l.*, CAST(l.time AS DATE) AS day, a.title AS action FROM l JOIN action_type a ON a.id = l.action_id
+    WHERE l.status_type_id = (SELECT id FROM status_type WHERE name = 'success')
+),
+d AS (SELECT DISTINCT CAST(time AS DATE) AS day FROM l),
+t AS (SELECT d.day, CAST((SELECT COUNT(*) FROM topics WHERE CAST(created_time AS DATE) <= d.day) AS BIGINT) AS topics_total FROM d)
+"""
+
+ACTIVE_DAYS_SQL = _RANGE + "SELECT day FROM d"
+
+DAILY_TOPICS_CREATED_SQL = _RANGE + "SELECT day, COUNT(*) AS topics_count FROM ok WHERE action = 'create_topic' GROUP BY day"
+
+DAILY_TOPICS_DELETED_SQL = _RANGE + "SELECT day, COUNT(*) AS topics_count FROM ok WHERE action = 'delete_topic' GROUP BY day"
+
+DAILY_MESSAGES_SQL = _RANGE + """
+SELECT day, COUNT(*) AS total_messages, COUNT(*) FILTER (WHERE user_id IS NULL) AS anonymous_messages
+FROM ok WHERE action = 'write_message' GROUP BY day
+"""
+
+DAILY_NEW_USERS_SQL = _RANGE + "SELECT day, COUNT(user_id) AS new_users FROM ok WHERE action = 'registration' GROUP BY day"
+
+TOPICS_AS_OF_DAY_SQL = _RANGE + "SELECT day, topics_total FROM t"
+
+PREVIOUS_DAY_TOTAL_SQL = _RANGE + """
+SELECT day, topics_total, CAST(LAG(topics_total, 1, 0) OVER (ORDER BY day) AS BIGINT) AS topics_yesterday FROM t
+"""

@@ -304,3 +304,36 @@ __all__ = [
     "top_posters",
     "user_activity_profile",
 ]
+
+
+def account_lifecycle(users: DataFrame, logs: DataFrame, action_type: DataFrame, status_type: DataFrame,
+                      dormant_days: int = 30) -> DataFrame:
+    """Each account's life in one row: registration, first post, last activity,
+    whether it is dormant and whether it still exists.
+
+    Accounts come from the users table and from the log, so deleted accounts
+    that still appear in the log are kept (``in_users`` false). One
+    aggregation per account over the log, joined to the accounts; the log's
+    last time is a scalar subquery.
+    """
+    events = labelled_events(logs, action_type, status_type).where(F.col("user_id").isNotNull())
+    per_user = events.groupBy("user_id").agg(
+        F.min(F.when(succeeded("registration"), F.col("time"))).alias("registered_time"),
+        F.min(F.when(succeeded("write_message"), F.col("time"))).alias("first_post_time"),
+        F.max("time").alias("last_seen"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    accounts = users.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id")).distinct().withColumn(
+        "in_users", F.lit(True)
+    )
+    cutoff = logs.select(F.max("time")).scalar() - F.expr(f"INTERVAL {int(dormant_days)} DAYS")
+    joined = accounts.join(per_user, "user_id", "full")
+    return joined.select(
+        "user_id",
+        "registered_time",
+        "first_post_time",
+        "last_seen",
+        F.coalesce("events", F.lit(0)).cast("long").alias("events"),
+        (F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)).alias("dormant"),
+        F.coalesce("in_users", F.lit(False)).alias("in_users"),
+    )

@@ -77,6 +77,11 @@ def action_transitions(spark: SparkSession, root: str) -> DataFrame:
     return A.action_transitions(*_read(spark, root, "logs", "action_type"))
 
 
+def account_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Registration, first post, last activity, dormancy and existence of every account."""
+    return A.account_lifecycle(*_read(spark, root, "users", "logs", "action_type", "status_type"))
+
+
 def daily_action_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Every action on every active day, zeros included, with a low-count flag."""
     return A.daily_action_coverage(*_read(spark, root, "logs", "action_type"))
@@ -281,7 +286,22 @@ LEFT JOIN topics t ON et.name = 'topic' AND t.id = l.entity_id
 LEFT JOIN messages m ON et.name = 'message' AND m.id = l.entity_id
 """
 
+ACCOUNT_LIFECYCLE_SQL = _EVENTS + """,
+p AS (SELECT user_id,
+             MIN(time) FILTER (WHERE action = 'registration' AND status = 'success') AS registered_time,
+             MIN(time) FILTER (WHERE action = 'write_message' AND status = 'success') AS first_post_time,
+             MAX(time) AS last_seen, COUNT(*) AS events
+      FROM e WHERE user_id IS NOT NULL GROUP BY user_id),
+a AS (SELECT DISTINCT id AS user_id FROM users WHERE id IS NOT NULL)
+SELECT COALESCE(a.user_id, p.user_id) AS user_id, p.registered_time, p.first_post_time, p.last_seen,
+       COALESCE(p.events, 0) AS events,
+       (p.last_seen IS NULL OR p.last_seen < (SELECT MAX(time) FROM logs) - INTERVAL 30 DAY) AS dormant,
+       a.user_id IS NOT NULL AS in_users
+FROM a FULL JOIN p ON p.user_id = a.user_id
+"""
+
 ORACLES = {
+    "account_lifecycle": ACCOUNT_LIFECYCLE_SQL,
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "rolling_active_users": ROLLING_ACTIVE_USERS_SQL,
     "signup_retention": SIGNUP_RETENTION_SQL,

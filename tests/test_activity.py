@@ -26,6 +26,7 @@ JOBS = [
     ("message_length_stats", J.message_length_stats),
     ("sample_one_per_key", J.sample_one_per_key),
     ("resolve_entities", J.resolve_entities),
+    ("account_lifecycle", J.account_lifecycle),
 ]
 
 

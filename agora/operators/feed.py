@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.columns import day_of
+from agora.functions.columns import day_of, whole_seconds_between
 from agora.functions.text import fold, fold_key
 from agora.operators import sequence as Q
 from agora.operators.logs import SUCCESS
@@ -153,3 +153,25 @@ def whole_second(ts: str) -> F.Column:
     """Timestamp cut to the whole second, without a time zone."""
     t = F.col(ts)
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t))
+
+
+def anonymous_before_signup(raw: DataFrame) -> DataFrame:
+    """Feed visitors who posted anonymously before their first successful registration.
+
+    One aggregation per address: its first successful registration and its
+    first successful anonymous message; a visitor is kept when the message came
+    first. ``lead_seconds`` is the whole seconds between the two.
+    """
+    ok = F.col("status") == SUCCESS
+    per_ip = unique_feed(raw, "ip", "user_id", "action", "status", "event_time").where(F.col("ip").isNotNull()).groupBy("ip").agg(
+        F.min(F.when(ok & (F.col("action") == "registration"), F.col("event_time"))).alias("registered_time"),
+        F.min(F.when(ok & (F.col("action") == "write_message") & F.col("user_id").isNull(), F.col("event_time"))).alias(
+            "first_anonymous_post"
+        ),
+    )
+    return per_ip.where(F.col("first_anonymous_post") < F.col("registered_time")).select(
+        "ip",
+        "registered_time",
+        "first_anonymous_post",
+        whole_seconds_between("first_anonymous_post", "registered_time").alias("lead_seconds"),
+    )

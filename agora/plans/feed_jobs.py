@@ -37,6 +37,11 @@ def filter_by_key(spark: SparkSession, root: str) -> DataFrame:
     return FD.accounts_by_name(probes, read_table(spark, root, "users"), read_table(spark, root, "topics"))
 
 
+def anonymous_before_signup(spark: SparkSession, root: str) -> DataFrame:
+    """Feed visitors who posted anonymously before registering, and how long before."""
+    return FD.anonymous_before_signup(read_table(spark, root, "raw_events"))
+
+
 def encode_labels(spark: SparkSession, root: str) -> DataFrame:
     """Feed events with their labels replaced by lookup ids; fails on an unknown label.
 
@@ -81,3 +86,16 @@ WITH p AS (SELECT DISTINCT name AS probe FROM raw_events WHERE action = 'registr
 SELECT p.probe, u.id AS user_id, u.name, (SELECT COUNT(*) FROM topics t WHERE t.user_id = u.id) AS topics
 FROM p JOIN users u ON lower(strip_accents(u.name)) = lower(strip_accents(p.probe))
 """
+
+ANONYMOUS_BEFORE_SIGNUP_SQL = """
+WITH g AS (
+  SELECT ip,
+         MIN(event_time) FILTER (WHERE action = 'registration' AND status = 'success') AS registered_time,
+         MIN(event_time) FILTER (WHERE action = 'write_message' AND status = 'success' AND user_id IS NULL)
+           AS first_anonymous_post
+  FROM raw_events WHERE ip IS NOT NULL GROUP BY ip
+)
+SELECT ip, registered_time, first_anonymous_post,
+       CAST((epoch_us(registered_time) - epoch_us(first_anonymous_post)) // 1000000 AS BIGINT) AS lead_seconds
+FROM g WHERE first_anonymous_post < registered_time
+"""

@@ -10,6 +10,7 @@ JOBS = [
     ("visitor_funnel", J.visitor_funnel, J.VISITOR_FUNNEL_SQL),
     ("new_unique_names", J.new_unique_names, J.NEW_UNIQUE_NAMES_SQL),
     ("filter_by_key", J.filter_by_key, J.FILTER_BY_KEY_SQL),
+    ("anonymous_before_signup", J.anonymous_before_signup, J.ANONYMOUS_BEFORE_SIGNUP_SQL),
 ]
 
 

@@ -61,3 +61,35 @@ def test_load_after_reset_starts_ids_at_one(spark, tmp_path):
     raw = read_table(spark, _root(), "raw_events").where(F.col("user_id").isNull())
     out = L.load_event_batch(spark, empty, target=str(tmp_path / "t"), raw=raw)
     assert out.agg(F.min("id")).first()[0] == 1
+
+
+def test_streamed_load_survives_a_restart(spark, tmp_path):
+    import shutil
+
+    from conftest import oracle
+    from test_streaming import _split_feed
+
+    root = _root()
+    staged, live, target = str(tmp_path / "staged"), str(tmp_path / "live"), str(tmp_path / "t")
+    paths = _split_feed(root, staged, 4)
+    os.makedirs(live)
+    for p in paths[:2]:
+        shutil.copy2(p, live)
+    first = L.incremental_log_load(spark, root, target=target, source=live, max_files_per_trigger=1).count()
+    for p in paths[2:]:
+        shutil.copy2(p, live)
+    out = L.incremental_log_load(spark, root, target=target, source=live, max_files_per_trigger=1)
+    exp = oracle(root, """
+        WITH r AS (SELECT DISTINCT * FROM raw_events),
+        v AS (SELECT r.* FROM r LEFT JOIN action_type a ON a.title = r.action LEFT JOIN status_type s ON s.name = r.status
+              LEFT JOIN entity_type e ON e.name = r.entity
+              WHERE r.event_time IS NOT NULL AND a.id IS NOT NULL AND s.id IS NOT NULL
+                AND (r.entity IS NULL OR e.id IS NOT NULL)
+                AND (r.user_id IS NULL OR r.user_id IN (SELECT id FROM users WHERE id IS NOT NULL)))
+        SELECT event_seq, (SELECT MAX(id) FROM logs) + ROW_NUMBER() OVER (ORDER BY received_time, event_seq) AS id FROM v
+    """)
+    got = {r["event_seq"]: r["id"] for r in out.collect()}
+    assert 0 < first < len(got)
+    assert got == dict(zip(exp["event_seq"], exp["id"]))
+    logs = read_table(spark, target, "logs")
+    assert logs.count() == logs.select("id").distinct().count() == len(got)

@@ -10,16 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 5
-
-
-def _cut(df: DataFrame, step: int) -> DataFrame:
-    """Cut lineage every few iterations (reliable checkpoint), else keep the plan."""
-    if step % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df
-
-
 def reply_edges(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """Weighted edges author -> topic owner: messages by ``u`` in topics owned by ``v``."""
     owners = topics.where(F.col("user_id").isNotNull() & F.col("id").isNotNull()).select(
@@ -39,9 +29,10 @@ def pagerank(
 
     ``r(v) = (1-d)/N + d * (sum over u->v of r(u) w/out(u) + sum over dangling r/N)``,
     iterated until the total absolute change falls below ``tol``; the distance to
-    the fixed point is then below ``tol * d / (1 - d)``. Ranks are cached per
-    iteration and checkpointed every few iterations to cut the lineage; the rank
-    vector has one row per account.
+    the fixed point is then below ``tol * d / (1 - d)``. Every iteration writes
+    the new ranks, with their change, as a reliable checkpoint, so the plan of
+    the next iteration starts from stored data and stays one iteration deep.
+    The rank vector has one row per account and stays distributed.
     """
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint(eager=True)
@@ -50,23 +41,22 @@ def pagerank(
         return spark.createDataFrame([], "user_id long, rank double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint(eager=True)
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_out"))
-    ranks = nodes.withColumn("r", F.lit(1.0 / n))
-    for step in range(1, max_iter + 1):
-        dangling = ranks.join(has_out, "node", "left").where(F.col("_out").isNull()).agg(
-            F.coalesce(F.sum("r"), F.lit(0.0))
-        ).scalar()
+    dangling_nodes = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").checkpoint(eager=True)
+    ranks = nodes.withColumn("r", F.lit(1.0 / n)).checkpoint(eager=True)
+    for _ in range(max_iter):
+        dangling = ranks.join(dangling_nodes, "node", "left_semi").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
         flow = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("r") * F.col("p")).alias("in")
         )
-        fresh = nodes.join(flow, "node", "left").select(
-            "node",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("in", F.lit(0.0)) + dangling / F.lit(n))).alias("r"),
+        new_r = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("in", F.lit(0.0)) + dangling / F.lit(n))
+        fresh = (
+            ranks.withColumnRenamed("r", "old")
+            .join(flow, "node", "left")
+            .select("node", new_r.alias("r"), F.abs(new_r - F.col("old")).alias("delta"))
+            .checkpoint(eager=True)
         )
-        fresh = _cut(fresh.cache(), step)
-        change = fresh.join(ranks.withColumnRenamed("r", "old"), "node").agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0]
-        ranks.unpersist()
-        ranks = fresh
+        change = fresh.agg(F.sum("delta")).first()[0]
+        ranks = fresh.select("node", "r")
         if change < tol:
             break
     return ranks.select(F.col("node").alias("user_id"), F.col("r").alias("rank"))

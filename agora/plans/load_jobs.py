@@ -134,18 +134,21 @@ def _pending(spark: SparkSession, target: str) -> DataFrame:
     return ledger.join(commits, "batch", "left_anti")
 
 
-def _append_missing(spark: SparkSession, target: str, name: str, rows: DataFrame, key: str) -> int:
-    """Append ``rows`` to table ``name`` at ``target``, skipping keys it already holds."""
+def _append_missing(spark: SparkSession, target: str, name: str, rows: DataFrame, key: str, total: int) -> int:
+    """Append ``rows`` (``total`` of them) to table ``name`` at ``target``,
+    skipping keys it already holds; returns the number appended."""
     path = table_path(target, name)
-    if path_exists(spark, path):
-        low = rows.agg(F.min(key)).scalar()
-        existing = read_table(spark, target, name).where(F.col(key) >= low).select(key)
-        rows = rows.join(existing, key, "left_anti")
-    rows = rows.cache()
-    n = rows.count()
+    if not path_exists(spark, path):
+        if total:
+            append_rows(rows, target, name)
+        return total
+    low = rows.agg(F.min(key)).scalar()
+    existing = read_table(spark, target, name).where(F.col(key) >= low).select(key)
+    missing = rows.join(existing, key, "left_anti").cache()
+    n = missing.count()
     if n:
-        append_rows(rows, target, name)
-    rows.unpersist()
+        append_rows(missing, target, name)
+    missing.unpersist()
     return n
 
 
@@ -157,35 +160,44 @@ def commit_pending(spark: SparkSession, target: str) -> dict[str, int]:
     if not batches:
         pending.unpersist()
         return counts
-    accepted = pending.where(F.col("reason").isNull())
     ok = F.col("status") == SUCCESS
-    counts["logs"] = _append_missing(spark, target, "logs", accepted.select(*S.SCHEMAS["logs"].fieldNames()), "id")
-    counts["users"] = _append_missing(
-        spark, target, "users",
-        accepted.where(F.col("new_user_id").isNotNull()).select(F.col("new_user_id").alias("id"), "name"), "id",
-    )
-    counts["topics"] = _append_missing(
-        spark, target, "topics",
-        accepted.where(ok & (F.col("action") == "create_topic")).select(
-            "id", "user_id", "title", F.col("time").alias("created_time")), "id",
-    )
-    counts["messages"] = _append_missing(
-        spark, target, "messages",
-        accepted.where(ok & (F.col("action") == "write_message") & F.col("topic_id").isNotNull()).select(
-            "id", "user_id", "topic_id", "content", F.col("time").alias("created_time")), "id",
-    )
-    counts["payloads"] = _append_missing(
-        spark, target, "payloads",
-        accepted.where(F.col("action").isin("registration", "create_topic", "write_message")).select(
-            F.col("id").alias("log_id"), "name", "title", "topic_id", "content"), "log_id",
-    )
-    quarantine = pending.where(F.col("reason").isNotNull())
+    accepted = pending.where(F.col("reason").isNull())
+    created = ok & (F.col("action") == "create_topic")
+    written = ok & (F.col("action") == "write_message") & F.col("topic_id").isNotNull()
+    with_payload = F.col("action").isin("registration", "create_topic", "write_message")
+    keys = {"logs": "id", "users": "id", "topics": "id", "messages": "id", "payloads": "log_id"}
+    rows = {
+        "logs": accepted.select(*S.SCHEMAS["logs"].fieldNames()),
+        "users": accepted.where(F.col("new_user_id").isNotNull()).select(F.col("new_user_id").alias("id"), "name"),
+        "topics": accepted.where(created).select("id", "user_id", "title", F.col("time").alias("created_time")),
+        "messages": accepted.where(written).select(
+            "id", "user_id", "topic_id", "content", F.col("time").alias("created_time")
+        ),
+        "payloads": accepted.where(with_payload).select(
+            F.col("id").alias("log_id"), "name", "title", "topic_id", "content"
+        ),
+    }
+    # Every count of the batch in one pass over the pending ledger rows.
+    null_reason = F.col("reason").isNull()
+    totals = pending.agg(
+        F.count_if(null_reason).alias("logs"),
+        F.count_if(null_reason & F.col("new_user_id").isNotNull()).alias("users"),
+        F.count_if(null_reason & created).alias("topics"),
+        F.count_if(null_reason & written).alias("messages"),
+        F.count_if(null_reason & with_payload).alias("payloads"),
+        F.count_if(~null_reason).alias(QUARANTINE),
+        F.count_if(null_reason & ok & (F.col("action") == "registration")).alias("registrations"),
+    ).first()
+    for name in ("logs", "users", "topics", "messages", "payloads"):
+        counts[name] = _append_missing(spark, target, name, rows[name], keys[name], totals[name])
+    quarantine = pending.where(~null_reason)
     qpath = table_path(target, QUARANTINE)
     if path_exists(spark, qpath):
         quarantine = quarantine.join(spark.read.parquet(qpath).select("event_seq"), "event_seq", "left_anti")
-    quarantine.write.mode("append").parquet(qpath)
-    counts[QUARANTINE] = pending.where(F.col("reason").isNotNull()).count()
-    registrations = accepted.where(ok & (F.col("action") == "registration")).count()
+    if totals[QUARANTINE]:
+        quarantine.write.mode("append").parquet(qpath)
+    counts[QUARANTINE] = totals[QUARANTINE]
+    registrations = totals["registrations"]
     spark.createDataFrame([(b,) for b in batches], "batch string").write.mode("append").parquet(table_path(target, COMMITS))
     report = dict(counts, successful_registrations=registrations)
     spark.createDataFrame(

@@ -94,7 +94,10 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     current = current.checkpoint(eager=True)
     for step in range(1, max_rounds + 1):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        same = nxt.count() == current.count() and nxt.exceptAll(current).limit(1).count() == 0
+        left = nxt.withColumn("_new", F.lit(True))
+        right = current.withColumn("_old", F.lit(True))
+        differs = left.join(right, ["a", "b"], "full").where(F.col("_new").isNull() | F.col("_old").isNull())
+        same = differs.limit(1).count() == 0
         current = nxt
         if same:
             break

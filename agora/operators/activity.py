@@ -337,3 +337,22 @@ def account_lifecycle(users: DataFrame, logs: DataFrame, action_type: DataFrame,
         (F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)).alias("dormant"),
         F.coalesce("in_users", F.lit(False)).alias("in_users"),
     )
+
+
+def login_failure_streaks(logs: DataFrame, action_type: DataFrame, status_type: DataFrame, min_failures: int = 3) -> DataFrame:
+    """Runs of ``min_failures`` or more consecutive failed logins of one account.
+
+    Among an account's login rows in (time, id) order, a run is cut by every
+    successful login. The run number of a row is the count of successful logins
+    before it, a time-chunked scan, so a bot hammering the login is spread over
+    many tasks.
+    """
+    rows = labelled_events(logs, action_type, status_type).where(
+        F.col("user_id").isNotNull() & (F.col("action") == "login")
+    )
+    rows = Q.with_chunk(rows.withColumn("_ok", is_success().cast("int")))
+    rows = Q.exclusive_sum(rows, "user_id", ["time", "id"], F.col("_ok"), "_run").drop(Q.CHUNK)
+    runs = rows.where(F.col("_ok") == 0).groupBy("user_id", "_run").agg(
+        F.min("time").alias("streak_start"), F.max("time").alias("streak_end"), F.count(F.lit(1)).alias("failures")
+    )
+    return runs.where(F.col("failures") >= min_failures).select("user_id", "streak_start", "streak_end", "failures")

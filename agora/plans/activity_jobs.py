@@ -82,6 +82,11 @@ def account_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return A.account_lifecycle(*_read(spark, root, "users", "logs", "action_type", "status_type"))
 
 
+def login_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of three or more consecutive failed logins per account."""
+    return A.login_failure_streaks(*_read(spark, root, "logs", "action_type", "status_type"))
+
+
 def daily_action_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Every action on every active day, zeros included, with a low-count flag."""
     return A.daily_action_coverage(*_read(spark, root, "logs", "action_type"))
@@ -300,7 +305,17 @@ SELECT COALESCE(a.user_id, p.user_id) AS user_id, p.registered_time, p.first_pos
 FROM a FULL JOIN p ON p.user_id = a.user_id
 """
 
+LOGIN_FAILURE_STREAKS_SQL = _EVENTS + """,
+g AS (SELECT user_id, time, status,
+             COALESCE(SUM(CASE WHEN status = 'success' THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY user_id ORDER BY time, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+      FROM e WHERE user_id IS NOT NULL AND action = 'login')
+SELECT user_id, MIN(time) AS streak_start, MAX(time) AS streak_end, COUNT(*) AS failures
+FROM g WHERE status IS DISTINCT FROM 'success' GROUP BY user_id, run HAVING COUNT(*) >= 3
+"""
+
 ORACLES = {
+    "login_failure_streaks": LOGIN_FAILURE_STREAKS_SQL,
     "account_lifecycle": ACCOUNT_LIFECYCLE_SQL,
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,
     "rolling_active_users": ROLLING_ACTIVE_USERS_SQL,

@@ -27,6 +27,7 @@ JOBS = [
     ("sample_one_per_key", J.sample_one_per_key),
     ("resolve_entities", J.resolve_entities),
     ("account_lifecycle", J.account_lifecycle),
+    ("login_failure_streaks", J.login_failure_streaks),
 ]
 
 

@@ -140,3 +140,37 @@ def resolve_entities(logs: DataFrame, topics: DataFrame, messages: DataFrame, en
         "entity_text",
         F.coalesce("_hit", F.lit(False)).alias("entity_exists"),
     )
+
+
+def moderation_queue(messages: DataFrame, topics: DataFrame, min_copies: int = 3) -> DataFrame:
+    """Messages to review, one row per message and reason.
+
+    Reasons: ``over_limit`` (text beyond the storage limit in UTF-8 bytes),
+    ``repeated`` (its author posted the same text ``min_copies`` times or more)
+    and ``orphaned`` (its topic no longer exists). Repeats are counted by one
+    aggregation per (author, text) and the missing topics by an anti join of
+    the distinct topic ids, then both are joined back to the messages.
+    """
+    repeats = (
+        messages.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "content")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") >= min_copies)
+        .select("user_id", "content", F.lit(True).alias("_repeated"))
+    )
+    missing = (
+        messages.where(F.col("topic_id").isNotNull())
+        .select("topic_id")
+        .distinct()
+        .join(topics.select(F.col("id").alias("topic_id")), "topic_id", "left_anti")
+        .withColumn("_orphaned", F.lit(True))
+    )
+    flagged = messages.join(repeats, ["user_id", "content"], "left").join(missing, "topic_id", "left")
+    reasons = F.array(
+        F.when(utf8_bytes("content") > MAX_TEXT_BYTES, F.lit("over_limit")),
+        F.when(F.col("_repeated"), F.lit("repeated")),
+        F.when(F.col("_orphaned"), F.lit("orphaned")),
+    )
+    return flagged.select(
+        F.col("id").alias("message_id"), "user_id", "topic_id", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")
+    )

@@ -117,6 +117,11 @@ def message_length_stats(spark: SparkSession, root: str) -> DataFrame:
     return C.message_length_stats(*_read(spark, root, "messages"))
 
 
+def moderation_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Messages to review: over the byte limit, repeated by their author, or in a missing topic."""
+    return C.moderation_queue(*_read(spark, root, "messages", "topics"))
+
+
 def sample_one_per_key(spark: SparkSession, root: str, seed: str = SAMPLE_SEED) -> DataFrame:
     """One reproducible random topic per owner."""
     return C.sample_one_per_key(read_table(spark, root, "topics"), "user_id", "id", seed)
@@ -314,7 +319,18 @@ SELECT user_id, MIN(time) AS streak_start, MAX(time) AS streak_end, COUNT(*) AS
 FROM g WHERE status IS DISTINCT FROM 'success' GROUP BY user_id, run HAVING COUNT(*) >= 3
 """
 
+MODERATION_QUEUE_SQL = """
+WITH r AS (SELECT user_id, content FROM messages WHERE user_id IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) >= 3)
+SELECT id AS message_id, user_id, topic_id, 'over_limit' AS reason FROM messages WHERE strlen(content) > 65535
+UNION ALL
+SELECT m.id, m.user_id, m.topic_id, 'repeated' FROM messages m JOIN r ON r.user_id = m.user_id AND r.content = m.content
+UNION ALL
+SELECT id, user_id, topic_id, 'orphaned' FROM messages
+WHERE topic_id IS NOT NULL AND topic_id NOT IN (SELECT id FROM topics WHERE id IS NOT NULL)
+"""
+
 ORACLES = {
+    "moderation_queue": MODERATION_QUEUE_SQL,
     "login_failure_streaks": LOGIN_FAILURE_STREAKS_SQL,
     "account_lifecycle": ACCOUNT_LIFECYCLE_SQL,
     "daily_active_users": DAILY_ACTIVE_USERS_SQL,

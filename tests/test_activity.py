@@ -28,6 +28,7 @@ JOBS = [
     ("resolve_entities", J.resolve_entities),
     ("account_lifecycle", J.account_lifecycle),
     ("login_failure_streaks", J.login_failure_streaks),
+    ("moderation_queue", J.moderation_queue),
 ]
 
 

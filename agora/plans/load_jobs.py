@@ -268,7 +268,7 @@ def incremental_log_load(
         planned.write.mode("append").parquet(table_path(target, LEDGER))
         commit_pending(spark, target)
 
-    stream = read_feed(spark, source or feed_source(root), max_files_per_trigger)
+    stream = read_feed(spark, source or feed_source(root, spark=spark), max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint or f"{target}/_load_checkpoint")

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from agora.functions.columns import day_of, hour_of
 from agora.operators import sequence as Q
 from agora.schema import SCHEMAS
-from agora.session import local_path, output_path, path_exists
+from agora.session import is_directory, local_path, output_path, path_exists
 from agora.sources.tables import table_path
 
 LATE_AFTER_HOURS = 24
@@ -40,10 +40,11 @@ WATERMARK = "25 hours"
 SESSION_GAP_MINUTES = 30
 
 
-def feed_source(root: str, name: str = "raw_events") -> str:
+def feed_source(root: str, name: str = "raw_events", spark: SparkSession | None = None) -> str:
     """Stream source for the feed: its folder, or a glob naming exactly the one file."""
     path = table_path(root, name)
-    if os.path.isdir(local_path(path)):
+    folder_like = is_directory(spark, path) if spark is not None else os.path.isdir(local_path(path))
+    if folder_like:
         return path
     folder, file = path.rsplit("/", 1)
     return f"{folder}/[{file[0]}]{file[1:]}"
@@ -109,7 +110,7 @@ def daily_action_counts(spark: SparkSession, root: str, out: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Running counts per event day, action and status; too-late rows go to a side table."""
     out = out or output_path(spark, "streaming_daily_action_counts")
-    source = source or feed_source(root)
+    source = source or feed_source(root, spark=spark)
     events = on_time_events(read_feed(spark, source, max_files))
     counts = events.groupBy(day_of("event_time").alias("day"), "action", "status").agg(
         F.count(F.lit(1)).alias("events")
@@ -128,7 +129,7 @@ def hourly_visitors(spark: SparkSession, root: str, out: str | None = None, sour
     held per hour.
     """
     out = out or output_path(spark, "streaming_hourly_visitors")
-    source = source or feed_source(root)
+    source = source or feed_source(root, spark=spark)
     events = on_time_events(read_feed(spark, source, max_files))
     per_ip = events.groupBy(hour_of("event_time").alias("hour"), "ip").agg(F.count(F.lit(1)).alias("events"))
     state = latest(spark, out, ["hour", "ip"], run_changes(per_ip, out))
@@ -141,7 +142,7 @@ def error_alerts(spark: SparkSession, root: str, out: str | None = None, source:
                  max_files: int | None = None, min_events: int = 5, min_share: float = 0.5) -> DataFrame:
     """Ten-minute event-time windows in which an action failed at least half the time."""
     out = out or output_path(spark, "streaming_error_alerts")
-    source = source or feed_source(root)
+    source = source or feed_source(root, spark=spark)
     events = on_time_events(read_feed(spark, source, max_files))
     windows = events.groupBy(F.window("ts", "10 minutes").alias("w"), "action").agg(
         F.count(F.lit(1)).alias("events"),
@@ -157,7 +158,7 @@ def first_visits(spark: SparkSession, root: str, out: str | None = None, source:
                  max_files: int | None = None) -> DataFrame:
     """Each visitor address once, at its first row by (received_time, event_seq)."""
     out = out or output_path(spark, "streaming_first_visits")
-    source = source or feed_source(root)
+    source = source or feed_source(root, spark=spark)
     rows = read_feed(spark, source, max_files).where(F.col("ip").isNotNull())
     first = rows.groupBy("ip").agg(F.min(F.struct("received_time", "event_seq", "event_time")).alias("f"))
     return latest(spark, out, ["ip"], run_changes(first, out)).select(
@@ -170,7 +171,7 @@ def login_state(spark: SparkSession, root: str, out: str | None = None, source:
                 max_files: int | None = None) -> DataFrame:
     """Each account's current logged-in state from recorded account changes."""
     out = out or output_path(spark, "streaming_login_state")
-    source = source or feed_source(root)
+    source = source or feed_source(root, spark=spark)
     rows = read_feed(spark, source, max_files).where(
         F.col("user_id").isNotNull()
         & (F.col("status") == "success")
@@ -204,7 +205,7 @@ def session_windows(spark: SparkSession, root: str, out: str | None = None, sour
     spread over many tasks.
     """
     out = out or output_path(spark, "streaming_session_windows")
-    landed = land_events(spark, source or feed_source(root), out, max_files)
+    landed = land_events(spark, source or feed_source(root, spark=spark), out, max_files)
     events = landed.where(F.col("user_id").isNotNull()).select("user_id", "event_seq", "event_time")
     events = Q.with_chunk(events, "event_time")
     order = ["event_time", "event_seq"]

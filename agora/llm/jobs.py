@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import exact_dedup, simhash
+from agora.llm import decontaminate, exact_dedup, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,3 +37,8 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked by three or fewer differing bits."""
     found = simhash.near_duplicates(spark, _table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of the item's shingles found."""
+    return decontaminate.leaks(spark, _table(spark, root, "documents"), _table(spark, root, "benchmark"))

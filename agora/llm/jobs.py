@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import decontaminate, exact_dedup, simhash
+from agora.llm import decontaminate, exact_dedup, language, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -42,3 +42,10 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of the item's shingles found."""
     return decontaminate.leaks(spark, _table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents that are not held out."""
+    docs = _table(spark, root, "documents")
+    model = language.train(spark, docs.where(~language.held_out()))
+    return language.predict(spark, docs, model).select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")

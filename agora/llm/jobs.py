@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import decontaminate, exact_dedup, language, simhash
+from agora.llm import decontaminate, exact_dedup, language, repeated_lines, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +49,29 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     model = language.train(spark, docs.where(~language.held_out()))
     return language.predict(spark, docs, model).select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share, as counts and a digest."""
+    docs = _table(spark, root, "documents")
+    kept = repeated_lines.drop_lines(spark, docs, repeated_lines.build_index(spark, docs, min_docs=10))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+SHARED_LINES_SQL = """
+WITH docs AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
+lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM docs
+),
+keyed AS (
+    SELECT *, translate(trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+),
+shared AS (SELECT key FROM keyed WHERE key <> '' GROUP BY key HAVING count(DISTINCT doc_id) >= 10)
+SELECT doc_id,
+       count(*) AS n_lines,
+       count(*) FILTER (WHERE key IN (FROM shared)) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE key NOT IN (FROM shared)), '')) AS kept_sha256
+FROM keyed GROUP BY doc_id
+"""

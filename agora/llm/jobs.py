@@ -6,10 +6,12 @@ returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import decontaminate, exact_dedup, language, repeated_lines, simhash
+from agora.llm import decontaminate, exact_dedup, language, repeated_lines, simhash, token_counts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,3 +77,16 @@ SELECT doc_id,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE key NOT IN (FROM shared)), '')) AS kept_sha256
 FROM keyed GROUP BY doc_id
 """
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None, limit: int = 1024) -> DataFrame:
+    """Token counts of all documents, and how many characters of each fit into ``limit`` tokens.
+
+    ``tokenizers`` is the folder of vocabulary files, by default that in ``TOKENIZER_DIR``.
+    """
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.prefix_counts(_table(spark, root, "documents"), vocabulary)
+    return counted.select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"),
+        token_counts.characters_within("steps", F.lit(limit)).alias("characters_within_limit"),
+    )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import decontaminate, exact_dedup, language, repeated_lines, simhash, token_counts
+from agora.llm import decontaminate, exact_dedup, language, repeated_lines, simhash, token_counts, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -90,3 +90,12 @@ def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = Non
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"),
         token_counts.characters_within("steps", F.lit(limit)).alias("characters_within_limit"),
     )
+
+
+PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each web page may enter the corpus, by its address."""
+    model = urls.train(urls.example_addresses(spark))
+    return urls.judge(_table(spark, root, "pages"), PAGE_RULES, model)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import decontaminate, exact_dedup, language, repeated_lines, simhash, token_counts, urls
+from agora.llm import decontaminate, exact_dedup, language, personal_data, repeated_lines, simhash, token_counts, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -99,3 +99,10 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each web page may enter the corpus, by its address."""
     model = urls.train(urls.example_addresses(spark))
     return urls.judge(_table(spark, root, "pages"), PAGE_RULES, model)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    found = personal_data.find_personal_data(_table(spark, root, "documents"))
+    digest = F.sha2(F.col("formal").cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", digest, "spans", "n_learned")

@@ -11,9 +11,10 @@ and budget questions later without encoding anything again.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -32,7 +33,20 @@ _RUN = regex.compile(
     rf"(?:\s*[^\S ])?(?:{'|'.join(CONTRACTIONS)})|\s*\p{{L}}+|\s*\p{{N}}+|\s*[^\s\p{{L}}\p{{N}}]+|\s+"
 )
 _BLANK = regex.compile(r"\s*")
-_CACHED = 400_000
+
+
+class _Memo(dict):
+    """Values made on first use; starts anew when it holds ``most``, which bounds its memory."""
+
+    def __init__(self, make: Callable, most: int = 1_000_000) -> None:
+        super().__init__()
+        self.make, self.most = make, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        value = self[key] = self.make(key)
+        return value
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -60,10 +74,12 @@ class PrefixCounter:
         special = sorted((t["content"] for t in added), key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         entries = {bytes(symbols[c] for c in t) for t in spec["model"]["vocab"] if t not in special}
-        self.tokens = {t for t in entries if self._encode(t) == [t]}
-        self.longest = max(map(len, self.tokens))
-        self.compatible: dict[tuple[bytes, bytes], bool] = {}
-        self.runs: dict[str, bytes] = {}
+        self.tokens = [b"", *sorted(t for t in entries if self._encode(t) == [t])]
+        self.ending = ahocorasick.Automaton()
+        for number, token in enumerate(self.tokens[1:], 1):
+            self.ending.add_word(token.decode("latin-1"), (number, len(token) - 1))
+        self.ending.make_automaton()
+        self.compatible, self.runs = _Memo(self._fits), _Memo(self._run)
 
     def _encode(self, piece: bytes) -> list[bytes]:
         """Plain merging, for pieces of one or two tokens."""
@@ -78,34 +94,26 @@ class PrefixCounter:
     def _prefixes(self, piece: str) -> list[int]:
         """Token counts of the first 0, 1, 2, ... characters of a separately encoded piece."""
         data = piece.encode("utf-8", "surrogatepass")
-        counts, last = [0], [b""]
-        tokens, compatible, longest = self.tokens, self.compatible, self.longest
-        for end in range(1, len(data) + 1):
-            for start in range(max(0, end - longest), end):
-                token = data[start:end]
-                if token not in tokens:
-                    continue
-                fits = compatible.get((last[start], token)) if start else True
-                if fits or fits is None and self._fits(last[start], token):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
+        counts, last = [0] * (len(data) + 1), [0] * (len(data) + 1)
+        compatible = self.compatible
+        for end, (token, reach) in self.ending.iter(data.decode("latin-1")):
+            if counts[end + 1]:
+                continue
+            pair = last[end - reach] << 20 | token
+            if compatible[pair]:
+                last[end + 1] = token
+                counts[end + 1] = counts[end - reach] + 1
         if len(data) == len(piece):
             return counts
-        ends = np.cumsum([0, *(len(c.encode("utf-8", "surrogatepass")) for c in piece)])
-        return [counts[i] for i in ends]
+        return [n for n, byte in zip(counts, data) if byte & 0xC0 != 0x80] + counts[-1:]
 
-    def _fits(self, before: bytes, token: bytes) -> bool:
-        """Whether ``before`` and ``token``, side by side, stay as they are."""
-        if len(self.compatible) >= _CACHED:
-            self.compatible.clear()
-        fits = self.compatible[before, token] = self._encode(before + token) == [before, token]
-        return fits
+    def _fits(self, pair: int) -> bool:
+        """Whether two tokens, side by side, stay as they are; any token may come first."""
+        before, token = self.tokens[pair >> 20], self.tokens[pair & 0xFFFFF]
+        return self._encode(before + token) == [before, token][not before :]
 
     def _run(self, run: str) -> bytes:
         """The change of the token count at each character of a run."""
-        if (steps := self.runs.get(run)) is not None:
-            return steps
         blanks = _BLANK.match(run).end()
         core = run[blanks:]
         joined = bool(core) and run[blanks - 1 : blanks] == " "
@@ -119,10 +127,7 @@ class PrefixCounter:
             if core in CONTRACTIONS:  # until it is complete, the apostrophe stands alone
                 after[2:-1] = [after[1] + n for n in self._prefixes(core[1:-1])[1:]]
             counts += [before + n for n in after[1:]]
-        if len(self.runs) >= _CACHED:
-            self.runs.clear()
-        steps = self.runs[run] = bytes([(b - a) & 255 for a, b in zip(counts, counts[1:])])
-        return steps
+        return bytes([(b - a) & 255 for a, b in zip(counts, counts[1:])])
 
     def steps(self, text: str) -> bytes:
         """For each character, how many tokens more (or fewer) the text has up to and with it."""
@@ -131,11 +136,11 @@ class PrefixCounter:
         for i, piece in enumerate(pieces):
             if i % 2 == 0:
                 runs = _RUN.findall(piece)
-                out += map(self._run, runs)
+                out += map(self.runs.__getitem__, runs)
                 continue
             tail, counts = runs[-1] if runs else "", []
             for end in range(len(piece)):
-                part = b"".join(map(self._run, _RUN.findall(tail + piece[:end])))
+                part = b"".join(map(self.runs.__getitem__, _RUN.findall(tail + piece[:end])))
                 counts.append(int(np.frombuffer(part, np.int8).sum()))
             out.append(np.diff([*counts, counts[0] + 1]).astype(np.int8).tobytes())
         return b"".join(out)

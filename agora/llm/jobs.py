@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import decontaminate, exact_dedup, language, personal_data, repeated_lines, simhash, token_counts, urls
+from agora.llm import decontaminate, exact_dedup, html_text, language, personal_data, repeated_lines, simhash, token_counts, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -106,3 +106,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, root, "documents"))
     digest = F.sha2(F.col("formal").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", digest, "spans", "n_learned")
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page, without what its site puts around it."""
+    found = html_text.extract(_table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

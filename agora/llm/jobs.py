@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import decontaminate, exact_dedup, html_text, language, personal_data, repeated_lines, simhash, token_counts, urls
+from agora.llm import byte_pairs, decontaminate, exact_dedup, html_text, language, personal_data, repeated_lines, simhash, token_counts, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -112,3 +112,18 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The article of every web page, without what its site puts around it."""
     found = html_text.extract(_table(spark, root, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as token ids and back as bytes, each as a digest.
+
+    ``tokenizers`` is the folder of vocabulary files, by default that in ``TOKENIZER_DIR``.
+    """
+    codec = byte_pairs.Codec(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = codec.encode(_table(spark, root, "documents"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )

@@ -52,6 +52,9 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     members = docs.select(
         F.col(id_column).alias("doc_id"), _digest(F.coalesce(F.col(text_column), F.lit(""))).alias("digest")
     )
+    # As an expression, the digest gives the join a shuffle of its own, which adaptive
+    # execution can split where one text has very many copies.
+    groups = groups.withColumn("digest", F.substring("digest", 1, 32))
     return members.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )

@@ -162,6 +162,19 @@ def _has_letter(text: bytes) -> bool:
     return text.upper() != text.lower() or (not text.isascii() and any(c.isalpha() for c in text.decode("utf-8", "replace")))
 
 
+def _judge(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The language and score of each text."""
+    names = np.array([*model.languages, UNKNOWN], dtype=object)
+    best, score = [names[:0]], [np.empty(0)]
+    for _, texts in _batches(column):
+        shares = np.c_[model.shares(texts), np.full(len(texts), -1.0)]
+        lettered = np.fromiter(map(_has_letter, texts), bool, len(texts))
+        top = np.where(lettered, shares.argmax(axis=1), len(names) - 1)
+        best.append(names[top])
+        score.append(np.maximum(shares[np.arange(len(texts)), top], 0))
+    return np.concatenate(best), np.concatenate(score)
+
+
 def predict(
     spark: SparkSession, docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -175,29 +188,30 @@ def predict(
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            best, score = [], []
-            for _, texts in _batches(batch.column(1)):
-                shares = np.c_[model.shares(texts), np.full(len(texts), -1.0)]
-                lettered = np.fromiter(map(_has_letter, texts), bool, len(texts))
-                top = np.where(lettered, shares.argmax(axis=1), len(names) - 1)
-                best.append(names[top])
-                score.append(np.maximum(shares[np.arange(len(texts)), top], 0))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(np.concatenate([*best, []]), pa.string()),
-                    pa.array(np.concatenate([*score, []]), pa.float64()),
-                ],
-                ["doc_id", "lang_pred", "score"],
-            )
+            best, score = _judge(shared.value, batch.column(1))
+            columns = [batch.column(0), pa.array(best, pa.string()), pa.array(score, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, text_column).mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 
+def keep_known(spark: SparkSession, docs: DataFrame, model: LanguageModel, least: float = 0.2, text_column: str = "text") -> DataFrame:
+    """``docs`` without texts in no known language: ``und``, or a score below ``least``.
+
+    All columns are returned unchanged, and rows stay where they are.
+    """
+    shared, place = spark.sparkContext.broadcast(model), docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best, score = _judge(shared.value, batch.column(place))
+            yield batch.filter(pa.array((best != UNKNOWN) & (score >= least), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_column: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document is kept from training, decided by its id: one in ``folds`` is."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == 0

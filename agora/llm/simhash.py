@@ -171,3 +171,10 @@ def near_duplicates(
     lowest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(lowest, "component").select("fingerprint", "component_id")
     return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, words_per_shingle: int = 3, radius: int = 3) -> DataFrame:
+    """``docs`` with one document of each component, that with the smallest id; rows without an id stay."""
+    found = near_duplicates(spark, docs, words_per_shingle=words_per_shingle, radius=radius)
+    dropped = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_copy"))
+    return docs.join(dropped, docs["doc_id"] == F.col("_copy"), "left_anti")

@@ -115,42 +115,40 @@ def previous_day_total(spark: SparkSession, root: str, start: str = REPORT_START
     return R.previous_total(totals).orderBy("day")
 
 
-# The report in a different shape: separate aggregates per measure, the topic
-# totals as a correlated count, and the percentages derived last.
-DAILY_ACTIVITY_REPORT_SQL = f"""
-WITH l AS (
-    SELECT DISTINCT * FROM logs
-    WHERE time >= DATE '{REPORT_START}' AND time < DATE '{REPORT_END}' + INTERVAL 1 DAY
+# Every count of one day in a single pass: copies of a row share an id, so distinct
+# ids are counted.
+_MEASURES = f"""
+WITH measured AS (
+    SELECT CAST(logs.time AS DATE) AS day,
+           COUNT(DISTINCT logs.id) FILTER (WHERE title = 'registration') AS registrations,
+           COUNT(DISTINCT logs.id) FILTER (WHERE title = 'registration' AND user_id IS NOT NULL) AS members,
+           COUNT(DISTINCT logs.id) FILTER (WHERE title = 'write_message') AS messages,
+           COUNT(DISTINCT logs.id) FILTER (WHERE title = 'write_message' AND user_id IS NULL) AS unsigned_messages,
+           COUNT(DISTINCT logs.id) FILTER (WHERE title = 'create_topic') AS opened,
+           COUNT(DISTINCT logs.id) FILTER (WHERE title = 'delete_topic') AS closed
+    FROM logs
+    LEFT JOIN status_type ON status_type.id = logs.status_type_id AND status_type.name = 'success'
+    LEFT JOIN action_type ON action_type.id = logs.action_id AND status_type.id IS NOT NULL
+    WHERE CAST(logs.time AS DATE) BETWEEN DATE '{REPORT_START}' AND DATE '{REPORT_END}'
+    GROUP BY ALL
 ),
-ok AS (
-    SELECT l.*, a.title AS action
-    FROM l JOIN action_type a ON a.id = l.action_id
-    WHERE l.status_type_id = (SELECT id FROM status_type WHERE name = 'success')
+growth AS (
+    SELECT CAST(created_time AS DATE) AS created, SUM(COUNT(*)) OVER (ORDER BY CAST(created_time AS DATE)) AS so_far
+    FROM topics WHERE created_time IS NOT NULL GROUP BY created
 ),
-d AS (SELECT DISTINCT CAST(time AS DATE) AS day FROM l),
-u AS (SELECT CAST(time AS DATE) AS day, COUNT(user_id) AS n FROM ok WHERE action = 'registration' GROUP BY 1),
-m AS (SELECT CAST(time AS DATE) AS day, COUNT(*) AS total, COUNT(*) FILTER (WHERE user_id IS NULL) AS anon
-      FROM ok WHERE action = 'write_message' GROUP BY 1),
-c AS (SELECT CAST(time AS DATE) AS day, COUNT(*) AS n FROM ok WHERE action = 'create_topic' GROUP BY 1),
-x AS (SELECT CAST(time AS DATE) AS day, COUNT(*) AS n FROM ok WHERE action = 'delete_topic' GROUP BY 1),
-t AS (SELECT d.day, (SELECT COUNT(*) FROM topics WHERE CAST(created_time AS DATE) <= d.day) AS total FROM d),
-j AS (
-    SELECT d.day,
-           CAST(COALESCE(u.n, 0) AS BIGINT) AS new_users,
-           CAST(COALESCE(m.total, 0) AS BIGINT) AS total_messages,
-           CAST(COALESCE(m.anon, 0) AS BIGINT) AS anonymous_messages,
-           CAST(COALESCE(c.n, 0) - COALESCE(x.n, 0) AS BIGINT) AS total_topics_today,
-           CAST(LAG(t.total, 1, 0) OVER (ORDER BY d.day) AS BIGINT) AS total_topics_on_yesterday
-    FROM d LEFT JOIN u USING (day) LEFT JOIN m USING (day) LEFT JOIN c USING (day)
-           LEFT JOIN x USING (day) LEFT JOIN t USING (day)
+report AS (
+    SELECT measured.*, CAST(COALESCE(so_far, 0) AS BIGINT) AS topics_then
+    FROM measured ASOF LEFT JOIN growth ON growth.created <= measured.day
 )
-SELECT *,
-       CASE WHEN total_messages = 0 THEN 0.0
-            ELSE CAST(anonymous_messages AS DOUBLE) / total_messages * 100 END AS anonymous_percentage,
-       CAST(total_topics_today AS DOUBLE)
-         / CASE WHEN total_topics_on_yesterday = 0 THEN 1 ELSE total_topics_on_yesterday END * 100
-         AS topics_change_percent
-FROM j ORDER BY day
+"""
+
+DAILY_ACTIVITY_REPORT_SQL = _MEASURES + """
+SELECT day, members AS new_users, messages AS total_messages, unsigned_messages AS anonymous_messages,
+       opened - closed AS total_topics_today,
+       LAG(topics_then, 1, 0) OVER by_day AS total_topics_on_yesterday,
+       COALESCE(100.0::DOUBLE * unsigned_messages / NULLIF(messages, 0), 0) AS anonymous_percentage,
+       100.0::DOUBLE * (opened - closed) / GREATEST(LAG(topics_then, 1, 0) OVER by_day, 1) AS topics_change_percent
+FROM report WINDOW by_day AS (ORDER BY day)
 """
 
 WEEKLY_ACTIVITY_REPORT_SQL = f"""
@@ -180,35 +178,20 @@ SELECT week, CAST(new_users AS BIGINT) AS new_users, CAST(total_messages AS BIGI
 FROM w ORDER BY week
 """
 
+ACTIVE_DAYS_SQL = _MEASURES + "SELECT day FROM measured"
 
-_RANGE = f"""
-WITH l AS (
-    SELECT DISTINCT * FROM logs
-    WHERE time >= DATE '{REPORT_START}' AND time < DATE '{REPORT_END}' + INTERVAL 1 DAY
-),
-ok AS (
-    SELECT l.*, CAST(l.time AS DATE) AS day, a.title AS action FROM l JOIN action_type a ON a.id = l.action_id
-    WHERE l.status_type_id = (SELECT id FROM status_type WHERE name = 'success')
-),
-d AS (SELECT DISTINCT CAST(time AS DATE) AS day FROM l),
-t AS (SELECT d.day, CAST((SELECT COUNT(*) FROM topics WHERE CAST(created_time AS DATE) <= d.day) AS BIGINT) AS topics_total FROM d)
-"""
-
-ACTIVE_DAYS_SQL = _RANGE + "SELECT day FROM d"
-
-DAILY_TOPICS_CREATED_SQL = _RANGE + "SELECT day, COUNT(*) AS topics_count FROM ok WHERE action = 'create_topic' GROUP BY day"
+DAILY_TOPICS_CREATED_SQL = _MEASURES + "SELECT day, opened AS topics_count FROM measured WHERE opened > 0"
 
-DAILY_TOPICS_DELETED_SQL = _RANGE + "SELECT day, COUNT(*) AS topics_count FROM ok WHERE action = 'delete_topic' GROUP BY day"
+DAILY_TOPICS_DELETED_SQL = _MEASURES + "SELECT day, closed AS topics_count FROM measured WHERE closed > 0"
 
-DAILY_MESSAGES_SQL = _RANGE + """
-SELECT day, COUNT(*) AS total_messages, COUNT(*) FILTER (WHERE user_id IS NULL) AS anonymous_messages
-FROM ok WHERE action = 'write_message' GROUP BY day
+DAILY_MESSAGES_SQL = _MEASURES + """
+SELECT day, messages AS total_messages, unsigned_messages AS anonymous_messages FROM measured WHERE messages > 0
 """
 
-DAILY_NEW_USERS_SQL = _RANGE + "SELECT day, COUNT(user_id) AS new_users FROM ok WHERE action = 'registration' GROUP BY day"
+DAILY_NEW_USERS_SQL = _MEASURES + "SELECT day, members AS new_users FROM measured WHERE registrations > 0"
 
-TOPICS_AS_OF_DAY_SQL = _RANGE + "SELECT day, topics_total FROM t"
+TOPICS_AS_OF_DAY_SQL = _MEASURES + "SELECT day, topics_then AS topics_total FROM report"
 
-PREVIOUS_DAY_TOTAL_SQL = _RANGE + """
-SELECT day, topics_total, CAST(LAG(topics_total, 1, 0) OVER (ORDER BY day) AS BIGINT) AS topics_yesterday FROM t
+PREVIOUS_DAY_TOTAL_SQL = _MEASURES + """
+SELECT day, topics_then AS topics_total, LAG(topics_then, 1, 0) OVER (ORDER BY day) AS topics_yesterday FROM report
 """

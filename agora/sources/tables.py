@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agora import schema as S
+from agora.session import path_exists
 
 PARTITION_COLUMN = {"logs": ("day", "time")}
 
@@ -92,16 +93,22 @@ RESET_ORDER = ("logs", "payloads", "messages", "topics", "users")
 
 
 def reset_tables(spark: SparkSession, root: str, target: str) -> None:
-    """Write the empty state of ``root`` to the new folder ``target``: the log and
+    """Write the empty state of ``root`` to the folder ``target``: the log and
     the entity tables empty with their declared schemas, the lookups unchanged.
 
     New ids are always one above the largest stored id, so the empty tables
-    restart numbering at 1. The tables under ``root`` are left as they are.
+    restart numbering at 1. The tables under ``root`` are left as they are. Tables
+    that ``target`` already has stay as they are, so a repeated reset changes
+    nothing; if one of them holds rows that a reset would lose, it fails first.
     """
-    for name in RESET_ORDER:
-        write_table(empty_table(spark, name), target, name)
-    for name in S.LOOKUP_TABLES:
-        write_table(read_table(spark, root, name), target, name)
+    stored = [name for name in (*RESET_ORDER, *S.LOOKUP_TABLES) if path_exists(spark, table_path(target, name))]
+    for name in stored:
+        if name in RESET_ORDER and not read_table(spark, target, name).isEmpty():
+            raise ValueError(f"{table_path(target, name)} holds rows; reset into a folder of its own")
+    for name in (*RESET_ORDER, *S.LOOKUP_TABLES):
+        if name not in stored:
+            table = empty_table(spark, name) if name in RESET_ORDER else read_table(spark, root, name)
+            write_table(table, target, name)
 
 
 def table_counts(spark: SparkSession, root: str, names=S.FORUM_TABLES) -> DataFrame:

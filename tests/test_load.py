@@ -1,6 +1,8 @@
 """Batch load of the feed: reruns and stops never append an event twice."""
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from agora.plans import load_jobs as L
@@ -63,6 +65,19 @@ def test_load_after_reset_starts_ids_at_one(spark, tmp_path):
     assert out.agg(F.min("id")).first()[0] == 1
 
 
+def test_reset_can_be_repeated_but_loses_no_rows(spark, tmp_path):
+    from agora.sources.tables import reset_tables, write_table
+    target = str(tmp_path / "t")
+    for _ in range(2):
+        reset_tables(spark, _root(), target)
+        assert read_table(spark, target, "logs").count() == 0
+    users = read_table(spark, _root(), "users").limit(3)
+    write_table(users, target, "users", mode="append")
+    with pytest.raises(ValueError, match="holds rows"):
+        reset_tables(spark, _root(), target)
+    assert read_table(spark, target, "users").count() == 3
+
+
 def test_streamed_load_survives_a_restart(spark, tmp_path):
     import shutil
 

@@ -16,9 +16,9 @@ def test_daily_report_matches_sql(spark, scale, tmp_path):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     out = J.daily_activity_report(spark, root, output=str(tmp_path / "report"))
     assert_same_rows(out.toPandas(), oracle(root, J.DAILY_ACTIVITY_REPORT_SQL))
-    files = [f for f in os.listdir(tmp_path / "report") if f.endswith(".csv")]
+    files = list((tmp_path / "report").glob("*/*.csv"))
     assert len(files) == 1
-    lines = open(tmp_path / "report" / files[0]).read().splitlines()
+    lines = files[0].read_text().splitlines()
     assert lines[0].split(",") == [f.name for f in R.REPORT_SCHEMA.fields]
     days = [line.split(",")[0] for line in lines[1:]]
     assert days == sorted(days)
@@ -101,3 +101,10 @@ def test_report_plan_reads_log_once_and_pushes_filter(spark, sf001):
     assert plan.count("logs.parquet") == 1
     assert "BroadcastNestedLoopJoin" not in plan
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in plan
+
+
+def test_report_is_saved_over_the_previous_one(spark, sf001, tmp_path):
+    output = str(tmp_path / "report")
+    J.daily_activity_report(spark, sf001, end="2025-03-10", output=output)
+    again = J.daily_activity_report(spark, sf001, end="2025-03-05", output=output)
+    assert [r["day"].day for r in again.collect()] == [2, 3, 4, 5]

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from agora import schema as S
 from agora.operators import feed as FD
 from agora.operators.logs import SUCCESS
-from agora.session import path_exists
+from agora.session import is_directory, path_exists
 from agora.sources.tables import append_rows, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -57,6 +57,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("topic_id", T.LongType()),
         T.StructField("content", T.StringType()),
         T.StructField("ip", T.StringType()),
+        T.StructField("entity", T.StringType()),
         T.StructField("event_time", T.TimestampNTZType()),
         T.StructField("received_time", T.TimestampNTZType()),
     ]
@@ -97,14 +98,11 @@ def plan_batch(
     ``["event_time", "event_seq"]``; numbering starts above the largest id of
     ``id_tables`` and of the ledger. With ``link_new_entities`` a successful
     create_topic or write_message links to its own new id, which becomes the
-    new topic or message id.
+    new topic or message id. Actors must be stored accounts: accounts that the feed
+    itself creates don't count, so the result doesn't depend on how it is cut.
     """
     fresh = raw.distinct().join(ledger.select("event_seq"), "event_seq", "left_anti")
-    known_users = tables["users"].select("id").unionByName(
-        ledger.where(F.col("new_user_id").isNotNull()).select(F.col("new_user_id").alias("id"))
-    )
-    checked = FD.validate(fresh, known_users.select("id", F.lit(None).cast("string").alias("name")),
-                          tables["action_type"], tables["status_type"], tables["entity_type"])
+    checked = FD.validate(fresh, tables["users"], tables["action_type"], tables["status_type"], tables["entity_type"])
     start = _max_of([tables[t].select("id") for t in id_tables] + [ledger.select("id")]) + F.lit(1)
     accepted = FD.assign_ids(checked.where(F.col("reason").isNull()), order, start, order[0])
     rejected = checked.where(F.col("reason").isNotNull()).withColumn("id", F.lit(None).cast("long"))
@@ -152,8 +150,16 @@ def _append_missing(spark: SparkSession, target: str, name: str, rows: DataFrame
     return n
 
 
-def commit_pending(spark: SparkSession, target: str) -> dict[str, int]:
-    """Append every uncommitted ledger batch to the tables and record the commit."""
+def check_target(spark: SparkSession, target: str, names: tuple[str, ...] = S.FACT_TABLES) -> None:
+    """Fail unless every table that ``target`` already has is a folder, to which rows can be appended."""
+    for name in names:
+        path = table_path(target, name)
+        if path_exists(spark, path) and not is_directory(spark, path):
+            raise ValueError(f"{path} is a single file; load into tables stored as folders")
+
+
+def commit_pending(spark: SparkSession, target: str, names: tuple[str, ...] = S.FACT_TABLES) -> dict[str, int]:
+    """Append every uncommitted ledger batch to the tables ``names`` and record the commit."""
     pending = _pending(spark, target).cache()
     batches = [r["batch"] for r in pending.select("batch").distinct().collect()]
     counts = {"logs": 0, "users": 0, "topics": 0, "messages": 0, "payloads": 0, QUARANTINE: 0}
@@ -179,7 +185,7 @@ def commit_pending(spark: SparkSession, target: str) -> dict[str, int]:
     }
     # Every count of the batch in one pass over the pending ledger rows.
     null_reason = F.col("reason").isNull()
-    totals = pending.agg(
+    by_batch = pending.groupBy("batch").agg(
         F.count_if(null_reason).alias("logs"),
         F.count_if(null_reason & F.col("new_user_id").isNotNull()).alias("users"),
         F.count_if(null_reason & created).alias("topics"),
@@ -187,8 +193,9 @@ def commit_pending(spark: SparkSession, target: str) -> dict[str, int]:
         F.count_if(null_reason & with_payload).alias("payloads"),
         F.count_if(~null_reason).alias(QUARANTINE),
         F.count_if(null_reason & ok & (F.col("action") == "registration")).alias("registrations"),
-    ).first()
-    for name in ("logs", "users", "topics", "messages", "payloads"):
+    ).collect()
+    totals = {c: sum(row[c] for row in by_batch) for c in by_batch[0].__fields__[1:]}
+    for name in names:
         counts[name] = _append_missing(spark, target, name, rows[name], keys[name], totals[name])
     quarantine = pending.where(~null_reason)
     qpath = table_path(target, QUARANTINE)
@@ -201,7 +208,8 @@ def commit_pending(spark: SparkSession, target: str) -> dict[str, int]:
     spark.createDataFrame([(b,) for b in batches], "batch string").write.mode("append").parquet(table_path(target, COMMITS))
     report = dict(counts, successful_registrations=registrations)
     spark.createDataFrame(
-        [(b, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), report["logs"], registrations) for b in batches],
+        [(b, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), logs, registered)
+         for b, logs, registered in ((row["batch"], row["logs"], row["registrations"]) for row in by_batch)],
         "batch string, committed_at timestamp_ntz, rows_appended long, successful_registrations long",
     ).write.mode("append").parquet(table_path(target, REPORTS))
     log.info("load committed %s: %s", batches, report)
@@ -217,6 +225,7 @@ def load_event_batch(
     Returns one row per accepted feed event with its new log id.
     """
     target = target or root
+    check_target(spark, target)
     raw = raw if raw is not None else read_table(spark, root, "raw_events")
     tables = {n: read_table(spark, root, n) for n in ("logs", "users", "topics", "messages", *S.LOOKUP_TABLES)}
     ledger = read_ledger(spark, target)
@@ -247,7 +256,7 @@ def incremental_log_load(
     max_files_per_trigger: int | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Stream the raw feed into the tables at ``target``, exactly once across restarts.
+    """Stream the raw feed into the log at ``target``, exactly once across restarts.
 
     Each micro-batch is planned into the ledger (ids in order of received time,
     then ``event_seq``; the first delivery of an event counts) and committed.
@@ -257,6 +266,7 @@ def incremental_log_load(
     from agora.streaming.feed_streams import feed_source, read_feed
 
     target = target or root
+    check_target(spark, target, ("logs",))
     tables = {n: read_table(spark, root, n) for n in ("logs", "users", "topics", "messages", *S.LOOKUP_TABLES)}
 
     def load(batch_df: DataFrame, batch_id: int) -> None:
@@ -266,7 +276,7 @@ def incremental_log_load(
             id_tables=("logs",), link_new_entities=False,
         )
         planned.write.mode("append").parquet(table_path(target, LEDGER))
-        commit_pending(spark, target)
+        commit_pending(spark, target, ("logs",))
 
     stream = read_feed(spark, source or feed_source(root, spark=spark), max_files_per_trigger)
     query = (
@@ -276,5 +286,5 @@ def incremental_log_load(
         .start()
     )
     query.awaitTermination()
-    commit_pending(spark, target)
+    commit_pending(spark, target, ("logs",))
     return read_ledger(spark, target).where(F.col("reason").isNull()).select(*OUTPUT_COLUMNS)

@@ -1,4 +1,5 @@
 """Batch load of the feed: reruns and stops never append an event twice."""
+import datetime as dt
 import os
 
 import pytest
@@ -108,3 +109,46 @@ def test_streamed_load_survives_a_restart(spark, tmp_path):
     assert got == dict(zip(exp["event_seq"], exp["id"]))
     logs = read_table(spark, target, "logs")
     assert logs.count() == logs.select("id").distinct().count() == len(got)
+
+
+def _feed(spark, rows):
+    """Feed rows made up for a test: (event_seq, user_id, action, entity)."""
+    raw = read_table(spark, _root(), "raw_events").limit(0)
+    start = dt.datetime(2030, 1, 1)
+    full = [{"event_seq": seq, "user_id": user, "action": action, "status": "success", "entity": entity, "name": f"new {seq}",
+             "event_time": start + dt.timedelta(minutes=seq), "received_time": start + dt.timedelta(minutes=seq)}
+            for seq, user, action, entity in rows]
+    return spark.createDataFrame([tuple(r.get(c) for c in raw.columns) for r in full], raw.schema)
+
+
+def test_single_file_target_fails_before_anything_is_written(spark, tmp_path):
+    import shutil
+    target = tmp_path / "t"
+    target.mkdir()
+    shutil.copy2(os.path.join(_root(), "logs.parquet"), target)
+    for load in (L.load_event_batch, L.incremental_log_load):
+        with pytest.raises(ValueError, match="single file"):
+            load(spark, _root(), target=str(target))
+    assert os.listdir(target) == ["logs.parquet"]
+
+
+def test_accounts_created_by_the_feed_are_unknown_however_it_is_cut(spark, tmp_path):
+    top = read_table(spark, _root(), "users").agg(F.max("id")).first()[0]
+    rows = [(1, None, "registration", None), (2, top + 1, "login", None)]
+    whole = L.load_event_batch(spark, _root(), target=str(tmp_path / "a"), raw=_feed(spark, rows)).count()
+    for part in rows:
+        L.load_event_batch(spark, _root(), target=str(tmp_path / "b"), raw=_feed(spark, [part]))
+    assert whole == read_table(spark, str(tmp_path / "b"), "logs").count() == 1
+
+
+def test_batches_report_their_own_rows_and_quarantine_keeps_the_feed_row(spark, tmp_path):
+    target = str(tmp_path / "t")
+    tables = {n: read_table(spark, _root(), n) for n in ("logs", "users", "topics", "messages", "action_type", "status_type", "entity_type")}
+    for batch, rows in (("b1", [(1, None, "registration", None)]), ("b2", [(2, None, "login", None), (3, None, "login", "planet")])):
+        planned = L.plan_batch(spark, _feed(spark, rows), tables, L.read_ledger(spark, target), batch, ["event_time", "event_seq"])
+        planned.write.mode("append").parquet(table_path(target, L.LEDGER))
+    L.commit_pending(spark, target)
+    reports = spark.read.parquet(table_path(target, L.REPORTS)).collect()
+    assert {r["batch"]: (r["rows_appended"], r["successful_registrations"]) for r in reports} == {"b1": (1, 1), "b2": (1, 0)}
+    (rejected,) = spark.read.parquet(table_path(target, L.QUARANTINE)).collect()
+    assert (rejected["event_seq"], rejected["entity"], rejected["reason"], rejected["name"]) == (3, "planet", "unknown_entity", "new 3")

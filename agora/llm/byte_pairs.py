@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,53 +28,62 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
 
 
-def _literal_map(spark: SparkSession, entries: Iterable[tuple[str, str]]) -> tuple[Column, int]:
-    """A map as a plan literal: an array of small maps, found by the hash of the key."""
-    entries = list(entries)
-    buckets: list[dict[str, str]] = [{} for _ in range(len(entries) // 2 + 1)]
-    found = spark.createDataFrame(entries, "key string, value string").select(
-        "key", "value", F.pmod(F.hash("key"), F.lit(len(buckets))).alias("bucket")
-    )
-    for key, value, bucket in found.toLocalIterator():
-        buckets[bucket][key] = value
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>"), len(buckets)
+Table = tuple[Column, int]
 
 
-def _look_up(table: tuple[Column, int], key: Column) -> Column:
+def _literal_map(spark: SparkSession, entries: DataFrame) -> Table:
+    """``key`` and ``value`` of ``entries`` as one value of the plan, and its number of parts.
+
+    The value is an array of small maps, found by the hash of the key. Keys must differ.
+    """
+    parts = ["{}"] * (entries.count() // 2 + 1)
+    pair = F.struct("key", "value")
+    found = entries.groupBy(F.pmod(F.hash("key"), F.lit(len(parts))).alias("part")).agg(F.map_from_entries(F.collect_list(pair)).alias("map"))
+    for part, text in found.select("part", F.to_json("map")).toLocalIterator():
+        parts[part] = text
+    return _literal(spark, "[" + ",".join(parts) + "]", "array<map<string,string>>"), len(parts)
+
+
+def _literal(spark: SparkSession, text: str, kind: str) -> Column:
+    """A large constant, as a subquery: the plan shows its name, and tasks get its value as a literal.
+
+    Higher-order functions take it as a column that is used once, which the optimizer
+    replaces by the subquery itself.
+    """
+    return spark.createDataFrame([(text,)], "text string").select(F.from_json("text", kind)).scalar()
+
+
+def _look_up(table: Table, key: Column) -> Column:
     return F.get(table[0], F.pmod(F.hash(key), F.lit(table[1])))[key]
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-@dataclass
-class Merges:
-    """``ranked`` maps two neighbouring tokens to the token they make, followed by themselves."""
+def _fold(word: Column, merges: Table) -> Column:
+    """The tokens of a word, one character each.
 
-    ranked: tuple[Column, int]
+    ``merges`` maps two neighbouring tokens to the token they make, followed by themselves.
+    """
+    tokens = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
 
-    def fold(self, word: Column) -> Column:
-        """The tokens of a word, one character each."""
-        tokens = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
+    def best_pair(characters: Column) -> Column:
+        return F.array_min(F.transform(characters, lambda c, i: _look_up(merges, F.concat(c, F.get(characters, i + 1)))))
 
-        def best_pair(characters: Column) -> Column:
-            return F.array_min(F.transform(
-                characters, lambda c, i: _look_up(self.ranked, F.concat(c, F.get(characters, i + 1)))))
+    def merge(state: Column, _: Column) -> Column:
+        return F.when(state["done"], state).otherwise(_let(
+            _let(F.split(state["tokens"], ""), best_pair),
+            lambda best: F.struct(
+                F.when(best.isNull(), state["tokens"])
+                .otherwise(F.replace(state["tokens"], F.substring(best, 2, 2), F.substring(best, 1, 1))).alias("tokens"),
+                best.isNull().alias("done"),
+            ),
+        ))
 
-        def merge(state: Column, _: Column) -> Column:
-            return F.when(state["done"], state).otherwise(_let(
-                _let(F.split(state["tokens"], ""), best_pair),
-                lambda best: F.struct(
-                    F.when(best.isNull(), state["tokens"])
-                    .otherwise(F.replace(state["tokens"], F.substring(best, 2, 2), F.substring(best, 1, 1))).alias("tokens"),
-                    best.isNull().alias("done"),
-                ),
-            ))
-
-        start = F.struct(tokens.alias("tokens"), F.lit(False).alias("done"))
-        return F.aggregate(F.sequence(F.lit(1), F.length(tokens)), start, merge, lambda state: state["tokens"])
+    start = F.struct(tokens.alias("tokens"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(tokens)), start, merge, lambda state: state["tokens"])
 
 
 class Codec:
@@ -89,17 +97,17 @@ class Codec:
             raise ValueError("vocabularies of more than 55,000 entries have no room in one character per token")
         splits = ((p[:i], p[i:], s) for p, s in self.symbols.items() for i in range(1, len(p)))
         pairs = ((self.symbols[a] + self.symbols[b], s) for a, b, s in splits if a in self.symbols and b in self.symbols)
-        self.merges = Merges(_literal_map(spark, ((pair, made + pair) for pair, made in pairs)))
+        self.merges = _literal_map(spark, spark.createDataFrame([(pair, made + pair) for pair, made in pairs], "key string, value string"))
 
-    def _whole_words(self) -> dict[str, str]:
+    def _whole_words(self) -> DataFrame:
         """Entries that are text; a word equal to an entry is one token, whatever the merges say."""
-        out = {}
+        rows = []
         for piece, symbol in self.symbols.items():
             try:
-                out[piece.decode()] = symbol
+                rows.append((piece.decode(), symbol))
             except UnicodeDecodeError:
                 pass
-        return out
+        return self.spark.createDataFrame(rows, "key string, value string")
 
     def frequent_words(self, texts: DataFrame, most: int) -> DataFrame:
         """Up to about ``most`` of the most frequent words of ``texts``, encoded."""
@@ -112,7 +120,10 @@ class Codec:
             if total > most:
                 break
             least = n
-        return counts.where(F.col("n") >= least).select("word", self.merges.fold(F.col("word")).alias("tokens"))
+        merges, parts = self.merges
+        tokens = _let(F.col("merges"), lambda merges: _fold(F.col("word"), (merges, parts)))
+        chosen = counts.where(F.col("n") >= least).withColumn("merges", merges)
+        return chosen.select(F.col("word").alias("key"), tokens.alias("value"))
 
     def encode(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", frequent: int = 300_000) -> DataFrame:
         """``doc_id`` and ``ids``, an array of token ids, of every document.
@@ -123,23 +134,30 @@ class Codec:
         letters takes time with the square of its length. Other columns are ignored.
         """
         texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-        known = {r.word: r.tokens for r in self.frequent_words(texts, frequent).toLocalIterator()} | self._whole_words()
-        table = _literal_map(self.spark, known.items())
-        words = F.regexp_extract_all("text", F.lit(PIECES), F.lit(0))
-        tokens = F.array_join(F.transform(words, lambda w: F.coalesce(_look_up(table, w), self.merges.fold(w))), "")
-        of_byte = F.from_json(F.lit(json.dumps([self.ranks[bytes([b])] for b in range(256)])), "array<int>")
+        whole = self._whole_words()
+        known = self.frequent_words(texts, frequent).join(whole, "key", "left_anti").unionAll(whole).checkpoint()
+        table, parts = _literal_map(self.spark, known)
+        of_byte = F.array(*[F.lit(self.ranks[bytes([b])]) for b in range(_FIRST)])
+
+        def encoded(known: Column, merges: Column) -> Column:
+            words = F.regexp_extract_all("text", F.lit(PIECES), F.lit(0))
+            found = F.transform(words, lambda w: F.coalesce(_look_up((known, parts), w), _fold(w, (merges, self.merges[1]))))
+            return F.array_join(found, "")
 
         def rank(token: Column) -> Column:
             code = F.ascii(token)
             return F.when(code < _FIRST, F.get(of_byte, code)).otherwise(code - _FIRST)
 
-        split = F.when(tokens == "", F.array().cast("array<string>")).otherwise(F.split(tokens, ""))
-        return texts.select("doc_id", F.transform(split, rank).alias("ids"))
+        tokens = _let(F.col("known"), lambda known: _let(F.col("merges"), lambda merges: encoded(known, merges)))
+        split = F.when(F.col("tokens") == "", F.array().cast("array<string>")).otherwise(F.split("tokens", ""))
+        texts = texts.withColumns({"known": table, "merges": self.merges[0]})
+        return texts.select("doc_id", tokens.alias("tokens")).select("doc_id", F.transform(split, rank).alias("ids"))
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that an array of ids stands for; NULL if an id is unknown."""
+    def decode(self, encoded: DataFrame, ids_column: str = "ids", data_column: str = "data") -> DataFrame:
+        """``encoded`` with the bytes that its ids stand for in ``data``; NULL if an id is NULL or unknown."""
         pieces: list[str | None] = [None] * (max(self.ranks.values()) + 1)
         for piece, rank in self.ranks.items():
             pieces[rank] = piece.hex()
-        table = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-        return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), "", "?"))
+        table = _literal(self.spark, json.dumps(pieces), "array<string>")
+        digits = _let(F.col("_pieces"), lambda pieces: F.array_join(F.transform(ids_column, lambda i: F.get(pieces, i)), "", "?"))
+        return encoded.withColumn("_pieces", table).select(*encoded.columns, F.unhex(digits).alias(data_column))

@@ -120,10 +120,10 @@ def document_token_ids(spark: SparkSession, root: str, tokenizers: str | None =
     ``tokenizers`` is the folder of vocabulary files, by default that in ``TOKENIZER_DIR``.
     """
     codec = byte_pairs.Codec(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = codec.encode(_table(spark, root, "documents"))
+    encoded = codec.decode(codec.encode(_table(spark, root, "documents")))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
     )

@@ -39,8 +39,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and the bytes they decode to as a digest to check against the text."""
     codec = byte_pairs.Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return codec.encode(docs).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2(codec.decode(F.col("ids")), 256).alias("text_sha256")
+    return codec.decode(codec.encode(docs)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("data", 256).alias("text_sha256")
     )
 
 

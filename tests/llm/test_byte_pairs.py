@@ -3,7 +3,6 @@ import random
 
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from agora.llm import byte_pairs
 
@@ -29,8 +28,7 @@ def test_matches_the_library_and_returns_the_text(spark, codec, library):
     texts += [None, "", "x" * 20_000, "word " * 20_000, "".join(rng.choice("abcdefgh") for _ in range(300)), texts[0]]
     docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     for frequent in (0, 300_000):
-        encoded = codec.encode(docs, frequent=frequent)
-        got = encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("data")).collect()
+        got = codec.decode(codec.encode(docs, frequent=frequent)).collect()
         assert len(got) == len(texts)
         for row in got:
             text = texts[row.doc_id] or ""
@@ -40,5 +38,5 @@ def test_matches_the_library_and_returns_the_text(spark, codec, library):
 
 def test_unknown_ids_and_empty_tables(spark, codec):
     ids = spark.createDataFrame([([0, 60_000],), ([],), (None,)], "ids array<int>")
-    assert [r[0] for r in ids.select(codec.decode(F.col("ids"))).collect()] == [None, b"", None]
+    assert [r.data for r in codec.decode(ids).collect()] == [None, b"", None]
     assert codec.encode(spark.createDataFrame([], "doc_id int, text string")).count() == 0

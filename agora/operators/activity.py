@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.columns import day_of, hour_of, parse_date, ratio, week_of, whole_seconds_between
 from agora.operators import sequence as Q
-from agora.operators.logs import ERROR, in_period, is_success, succeeded, unique_events, with_labels
+from agora.operators.logs import ERROR, in_period, is_success, succeeded, unique_events, with_action, with_labels
 
 
 def labelled_events(logs: DataFrame, action_type: DataFrame, status_type: DataFrame | None = None, how="left"):
@@ -152,9 +152,9 @@ def top_posters(logs: DataFrame, action_type: DataFrame, status_type: DataFrame,
     The top-k is taken per partition before the merge, so only ``k`` rows per
     task reach the final step.
     """
-    events = labelled_events(logs, action_type, status_type)
+    events = unique_events(with_action(logs, action_type, status_type, "write_message"), "user_id")
     counts = (
-        events.where(succeeded("write_message") & F.col("user_id").isNotNull())
+        events.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
@@ -168,7 +168,7 @@ def top_posters(logs: DataFrame, action_type: DataFrame, status_type: DataFrame,
 
 def hourly_activity_profile(logs: DataFrame, action_type: DataFrame, status_type: DataFrame) -> DataFrame:
     """Rows and success share per hour of day and action; unknown actions left out."""
-    events = labelled_events(logs, action_type, status_type, how="inner")
+    events = labelled_events(logs, action_type, status_type).where(F.col("action").isNotNull())
     return events.groupBy(F.hour("time").alias("hour"), "action").agg(
         F.count(F.lit(1)).alias("events"),
         ratio(F.count_if(is_success()), F.count(F.lit(1))).alias("success_share"),
@@ -192,7 +192,7 @@ def error_bursts(
     logs: DataFrame, action_type: DataFrame, status_type: DataFrame, min_events: int = 10, min_share: float = 0.5
 ) -> DataFrame:
     """Clock hours in which an action failed at least ``min_share`` of ``min_events`` or more rows."""
-    events = labelled_events(logs, action_type, status_type, how="inner")
+    events = labelled_events(logs, action_type, status_type).where(F.col("action").isNotNull())
     counts = events.groupBy(hour_of("time").alias("hour"), "action").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("status") == ERROR).cast("long").alias("errors"),
@@ -215,15 +215,25 @@ def gap_days(logs: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def first_post_delay(logs: DataFrame, action_type: DataFrame, status_type: DataFrame) -> DataFrame:
-    """Time from each account's first successful registration to its first later message."""
-    events = labelled_events(logs, action_type, status_type).where(F.col("user_id").isNotNull())
+    """Time from each account's first successful registration to its first later message.
+
+    Posts are reduced to the earliest per account and hour before they meet the
+    registrations; single posts are compared only within the registration's hour.
+    """
+    rows = logs.where(F.col("user_id").isNotNull()).select("user_id", "action_id", "status_type_id", "time")
     registered = (
-        events.where(succeeded("registration")).groupBy("user_id").agg(F.min("time").alias("registered_time"))
+        with_action(rows, action_type, status_type, "registration").groupBy("user_id").agg(F.min("time").alias("registered_time"))
     )
-    posts = events.where(succeeded("write_message")).select("user_id", F.col("time").alias("post_time"))
+    posts = with_action(rows, action_type, status_type, "write_message").select(
+        "user_id", F.col("time").alias("post_time"), hour_of("time").alias("hour")
+    )
+    hourly = posts.groupBy("user_id", "hour").agg(F.min("post_time").alias("post_time"))
+    later = hourly.join(registered, "user_id").where(F.col("hour") > hour_of("registered_time"))
+    signup = registered.withColumn("hour", hour_of("registered_time"))
+    same_hour = posts.join(signup, ["user_id", "hour"]).where(F.col("post_time") >= F.col("registered_time"))
     first = (
-        posts.join(registered, "user_id")
-        .where(F.col("post_time") >= F.col("registered_time"))
+        later.select("user_id", "post_time")
+        .unionByName(same_hour.select("user_id", "post_time"))
         .groupBy("user_id")
         .agg(F.min("post_time").alias("first_post_time"))
     )
@@ -262,20 +272,16 @@ def action_transitions(logs: DataFrame, action_type: DataFrame) -> DataFrame:
     )
 
 
-def daily_action_coverage(logs: DataFrame, action_type: DataFrame, minimum: int = 5, max_actions: int = 1000) -> DataFrame:
+def daily_action_coverage(logs: DataFrame, action_type: DataFrame, minimum: int = 5) -> DataFrame:
     """Every action on every active day with its row count, zeros included.
 
     ``below_minimum`` flags counts under ``minimum``; ``first_visit`` is exempt.
-    The action list is a lookup of a few rows; it is checked against
-    ``max_actions`` and expanded per day as a literal array instead of a join.
+    The lookup is gathered into one array, as a subquery, and expanded per day.
     """
-    actions = action_type.select("id", "title").limit(max_actions + 1).collect()
-    if len(actions) > max_actions:
-        raise ValueError(f"action_type has more than {max_actions} rows")
     events = unique_events(logs, "action_id", "time")
     days = events.select(day_of("time").alias("day")).distinct()
     counts = events.groupBy(day_of("time").alias("day"), "action_id").agg(F.count(F.lit(1)).alias("events"))
-    catalogue = F.array(*[F.struct(F.lit(r["id"]).cast("int").alias("id"), F.lit(r["title"]).alias("title")) for r in actions])
+    catalogue = action_type.agg(F.collect_list(F.struct("id", "title"))).scalar()
     grid = days.select("day", F.explode(catalogue).alias("a")).select(
         "day", F.col("a.id").alias("action_id"), F.col("a.title").alias("action")
     )
@@ -347,9 +353,8 @@ def login_failure_streaks(logs: DataFrame, action_type: DataFrame, status_type:
     before it, a time-chunked scan, so a bot hammering the login is spread over
     many tasks.
     """
-    rows = labelled_events(logs, action_type, status_type).where(
-        F.col("user_id").isNotNull() & (F.col("action") == "login")
-    )
+    logins = with_action(logs, action_type, status_type, "login", status=None).where(F.col("user_id").isNotNull())
+    rows = labelled_events(logins, action_type, status_type)
     rows = Q.with_chunk(rows.withColumn("_ok", is_success().cast("int")))
     rows = Q.exclusive_sum(rows, "user_id", ["time", "id"], F.col("_ok"), "_run").drop(Q.CHUNK)
     runs = rows.where(F.col("_ok") == 0).groupBy("user_id", "_run").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.columns import char_length, day_of, seeded_digest, utf8_bytes, whole_seconds_between
-from agora.operators.logs import succeeded, unique_events, with_labels
+from agora.operators.logs import succeeded, unique_events, with_action, with_labels
 from agora.schema import MAX_TEXT_BYTES
 
 
@@ -58,8 +58,9 @@ def hot_topics_daily(messages: DataFrame, k: int = 3) -> DataFrame:
 
 def topic_lifetimes(logs: DataFrame, action_type: DataFrame, status_type: DataFrame) -> DataFrame:
     """Creation and deletion of every topic the log names, and how long it lived."""
+    changes = with_action(logs, action_type, status_type, "create_topic", "delete_topic")
     events = with_labels(
-        unique_events(logs, "user_id", "action_id", "status_type_id", "entity_id", "time"), action_type, status_type
+        unique_events(changes, "user_id", "action_id", "status_type_id", "entity_id", "time"), action_type, status_type
     )
     named = events.where(
         F.col("entity_id").isNotNull() & (succeeded("create_topic") | succeeded("delete_topic"))

@@ -59,6 +59,8 @@ def pagerank(
         ranks = fresh.select("node", "r")
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still changed by {change} in all after {max_iter} iterations")
     return ranks.select(F.col("node").alias("user_id"), F.col("r").alias("rank"))
 
 
@@ -82,17 +84,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _symmetric(moved.union(centre))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     Alternating large-star and small-star rounds (Kiveris et al., *Connected
     components in MapReduce and beyond*, 2014) turn each component into a star
     around its smallest vertex in a logarithmic number of rounds; every round
-    is one aggregation and one join over the edge list.
+    is one aggregation and one join over the edge list. Rounds go on until one changes
+    nothing, which always comes.
     """
     current = _symmetric(edges.select(F.col(edges.columns[0]).alias("a"), F.col(edges.columns[1]).alias("b")))
     current = current.checkpoint(eager=True)
-    for step in range(1, max_rounds + 1):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         left = nxt.withColumn("_new", F.lit(True))
         right = current.withColumn("_old", F.lit(True))

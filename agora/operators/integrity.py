@@ -19,7 +19,7 @@ from agora import schema as S
 from agora.functions.columns import char_length, utf8_bytes, whole_seconds_between
 from agora.functions.text import fold_key
 from agora.operators import sequence as Q
-from agora.operators.logs import ntz_literal, succeeded, unique_events, with_labels
+from agora.operators.logs import ntz_literal, succeeded, unique_events, with_action, with_labels
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -123,31 +123,19 @@ def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphaned references for all seven foreign keys of the schema.
 
-    Each child table is read once: its references are stacked as (reference,
-    value) rows, their distinct values are anti-joined with the stacked parent
-    keys, and only the missing values are joined back to find the rows.
+    Copies of child rows are removed once per table. The anti-join with the parent
+    comes last, so a value that very many rows share can be split over tasks.
     """
     frames = []
     for child in dict.fromkeys(c for c, *_ in S.FOREIGN_KEYS):
         keys = [(col, parent, pc) for c, col, parent, pc, _ in S.FOREIGN_KEYS if c == child]
-        refs = F.array(
-            *[F.struct(F.lit(f"{child}.{col}").alias("reference"), F.col(col).cast("long").alias("value")) for col, _, _ in keys]
-        )
-        stacked = (
-            tables[child]
-            .select(F.col(S.PRIMARY_KEY[child]).cast("long").alias("row_id"), F.explode(refs).alias("_r"))
-            .select("row_id", "_r.reference", "_r.value")
-            .where(F.col("value").isNotNull())
-        )
-        parents = _union(
-            [
-                tables[parent].select(F.lit(f"{child}.{col}").alias("reference"), F.col(pc).cast("long").alias("value"))
-                for col, parent, pc in keys
-            ]
-        )
-        missing = stacked.select("reference", "value").distinct().join(parents, ["reference", "value"], "left_anti")
-        rows = stacked.join(missing, ["reference", "value"], "left_semi")
-        frames.append(rows.select("reference", "row_id", F.col("value").alias("missing_value")).distinct())
+        rows = tables[child].select(F.col(S.PRIMARY_KEY[child]).cast("long").alias("row_id"), *[col for col, *_ in keys]).distinct()
+        for col, parent, parent_column in keys:
+            known = tables[parent].select(F.col(parent_column).cast("long").alias("missing_value"))
+            values = rows.select(
+                F.lit(f"{child}.{col}").alias("reference"), "row_id", F.col(col).cast("long").alias("missing_value")
+            ).where(F.col("missing_value").isNotNull())
+            frames.append(values.join(known, "missing_value", "left_anti").select("reference", "row_id", "missing_value"))
     return _union(frames)
 
 
@@ -240,8 +228,9 @@ def late_rows(logs: DataFrame, id_chunk: int = 1 << 20) -> DataFrame:
 
 def reconcile_topics(topics: DataFrame, logs: DataFrame, action_type: DataFrame, status_type: DataFrame) -> DataFrame:
     """Every disagreement between the stored topics and the topics the log implies."""
+    changes = with_action(logs, action_type, status_type, "create_topic", "delete_topic")
     events = with_labels(
-        unique_events(logs, "user_id", "action_id", "status_type_id", "entity_id", "time"), action_type, status_type
+        unique_events(changes, "user_id", "action_id", "status_type_id", "entity_id", "time"), action_type, status_type
     ).where(F.col("entity_id").isNotNull())
     created = (
         events.where(succeeded("create_topic"))

@@ -87,10 +87,16 @@ def ntz_literal(value: dt.datetime) -> F.Column:
 
 
 def with_action(
-    logs: DataFrame, action_type: DataFrame, status_type: DataFrame, action: str, status: str = SUCCESS
+    logs: DataFrame, action_type: DataFrame, status_type: DataFrame, *actions: str, status: str | None = SUCCESS
 ) -> DataFrame:
-    """Rows with the named action and status; an unknown name matches nothing."""
-    acts = action_type.where(F.col("title") == action).select(F.col("id").alias("action_id"))
-    stats = status_type.where(F.col("name") == status).select(F.col("id").alias("status_type_id"))
-    kept = logs.join(acts, "action_id", "left_semi").join(stats, "status_type_id", "left_semi")
+    """Rows with one of the named actions and the status, or any status for None.
+
+    An unknown name matches nothing. Filtering before copies are removed keeps the
+    rest of the log out of that shuffle.
+    """
+    acts = action_type.where(F.col("title").isin(*actions)).select(F.col("id").alias("action_id"))
+    kept = logs.join(acts, "action_id", "left_semi")
+    if status is not None:
+        stats = status_type.where(F.col("name") == status).select(F.col("id").alias("status_type_id"))
+        kept = kept.join(stats, "status_type_id", "left_semi")
     return kept.select(*logs.columns)

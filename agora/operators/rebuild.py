@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.operators.logs import succeeded, unique_events, with_labels
+from agora.operators.logs import unique_events, with_action
 
 
 def _successful(logs: DataFrame, action_type: DataFrame, status_type: DataFrame, action: str) -> DataFrame:
-    events = unique_events(logs, "user_id", "action_id", "status_type_id", "entity_id", "time")
-    return with_labels(events, action_type, status_type).where(succeeded(action))
+    return unique_events(with_action(logs, action_type, status_type, action), "user_id", "entity_id", "time")
 
 
 def _deleted_topics(logs: DataFrame, action_type: DataFrame, status_type: DataFrame) -> DataFrame:
@@ -58,11 +57,12 @@ def materialize_topics(logs: DataFrame, payloads: DataFrame, action_type: DataFr
 def materialize_messages(logs: DataFrame, payloads: DataFrame, action_type: DataFrame, status_type: DataFrame) -> DataFrame:
     """Messages written by successful events, minus those of deleted topics."""
     writes = _successful(logs, action_type, status_type, "write_message").where(F.col("entity_id").isNotNull())
-    pay = payloads.where(F.col("topic_id").isNotNull()).select(F.col("log_id").alias("id"), "topic_id", "content")
+    pay = payloads.where(F.col("topic_id").isNotNull()).select(F.col("log_id").alias("id"), "topic_id")
     candidates = writes.select("entity_id", "time", "id", "user_id").join(pay, "id")
     first = _earliest(candidates, "entity_id")
     deleted = _deleted_topics(logs, action_type, status_type)
     live = first.join(deleted, first["topic_id"] == deleted["_gone"], "left_anti")
-    return live.select(
+    texts = payloads.select(F.col("log_id").alias("id"), "content")
+    return live.join(texts, "id", "left").select(
         F.col("entity_id").alias("id"), "user_id", "topic_id", "content", F.col("time").alias("created_time")
     )

@@ -63,7 +63,7 @@ def filter_period(spark: SparkSession, root: str, start: str = REPORT_START, end
 def filter_action_status(spark: SparkSession, root: str, action: str = "write_message", status: str = "success") -> DataFrame:
     """Log rows with the named action and status."""
     logs, acts, stats = (read_table(spark, root, n) for n in ("logs", "action_type", "status_type"))
-    return with_action(logs, acts, stats, action, status)
+    return with_action(logs, acts, stats, action, status=status)
 
 
 def _measures(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from agora.operators.graph import pagerank
 from agora.plans import analytics_jobs as J
 from conftest import duck, oracle
 
@@ -167,3 +168,9 @@ def test_forecast_beats_the_mean_on_held_out_days(spark):
     model_err = np.mean([abs(pred[d] - held[d]) for d in days])
     mean_err = np.mean([abs(mean - held[d]) for d in days])
     assert model_err <= mean_err * 1.1
+
+
+def test_ranks_that_do_not_settle_are_an_error(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0), (1, 3, 2.0)], "src long, dst long, w double")
+    with pytest.raises(RuntimeError, match="still changed"):
+        pagerank(spark, edges, max_iter=2)

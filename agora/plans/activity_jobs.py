@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agora.operators import activity as A
 from agora.operators import content as C
-from agora.sources.tables import read_table
+from agora.sources.tables import read_log, read_table
 
 GAP_START = "2025-03-01"
 GAP_END = "2025-04-30"
@@ -59,7 +59,7 @@ def error_bursts(spark: SparkSession, root: str) -> DataFrame:
 
 def gap_days(spark: SparkSession, root: str, start: str = GAP_START, end: str = GAP_END) -> DataFrame:
     """Days of the range on which the log recorded nothing."""
-    return A.gap_days(read_table(spark, root, "logs"), start, end)
+    return A.gap_days(read_log(spark, root), start, end)
 
 
 def first_post_delay(spark: SparkSession, root: str) -> DataFrame:

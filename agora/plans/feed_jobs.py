@@ -43,18 +43,10 @@ def anonymous_before_signup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Feed events with their labels replaced by lookup ids; fails on an unknown label.
-
-    Only events the lookups can encode are passed in: rows with a label outside
-    the lookups are what the load's validation quarantines.
-    """
+    """Feed events with their labels replaced by lookup ids; fails on an unknown label."""
     raw = read_table(spark, root, "raw_events")
     dims = [read_table(spark, root, n) for n in ("action_type", "status_type", "entity_type")]
-    known = FD.encode_labels(raw, *dims).where(
-        F.col("action_id").isNotNull() & F.col("status_type_id").isNotNull()
-        & (F.col("entity").isNull() | F.col("entity_type_id").isNotNull())
-    ).select(*raw.columns)
-    return FD.encode_labels_strict(known, *dims).select(
+    return FD.encode_labels_strict(raw, *dims).select(
         "event_seq", "user_id", "action_id", "status_type_id", "entity_type_id", "entity_id", "event_time"
     )
 

@@ -13,7 +13,7 @@ from agora.operators import report as R
 from agora.operators.logs import in_period, unique_events, with_labels
 from agora.session import output_path
 from agora.sources.csv import read_report_csv, write_report_csv
-from agora.sources.tables import read_table
+from agora.sources.tables import read_log, read_table
 
 # Default reporting windows.
 REPORT_START = "2025-03-02"
@@ -24,7 +24,7 @@ WEEKLY_END = "2025-04-27"
 
 def _tables(spark: SparkSession, root: str):
     return (
-        read_table(spark, root, "logs"),
+        read_log(spark, root),
         read_table(spark, root, "topics"),
         read_table(spark, root, "action_type"),
         read_table(spark, root, "status_type"),

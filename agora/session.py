@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -74,6 +75,11 @@ def output_path(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/agora/{job}/{uuid.uuid4().hex}"
 
 
+def progress_path(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the shared folder where ``job`` keeps its progress over ``source``, the same in every run."""
+    return f"{shared_dir(spark)}/agora/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so plain file APIs can use the path."""
     return path[5:] if path.startswith("file:") else path

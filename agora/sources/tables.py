@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agora import schema as S
-from agora.session import path_exists
+from agora.session import child_folders, is_directory, path_exists
 
 PARTITION_COLUMN = {"logs": ("day", "time")}
 
@@ -37,6 +37,13 @@ def read_table(spark: SparkSession, root: str, name: str, keep_partition: bool =
     return df.select(*columns)
 
 
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log, with its ``day`` column if it is stored in day folders, so that a date range reads only those."""
+    path, name = table_path(root, "logs"), PARTITION_COLUMN["logs"][0]
+    in_folders = is_directory(spark, path) and any(f"/{name}=" in folder for folder in child_folders(spark, path))
+    return read_table(spark, root, "logs", keep_partition=in_folders)
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in names}
 
@@ -69,7 +76,8 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
     writer = out
     if name in PARTITION_COLUMN:
         part, source = PARTITION_COLUMN[name]
-        writer = out.withColumn(part, F.to_date(source))
+        # Gathers each day's rows, large days in several parts, so that a day gets few files.
+        writer = out.withColumn(part, F.to_date(source)).hint("rebalance", part)
         writer.write.mode(mode).partitionBy(part).parquet(table_path(root, name))
     else:
         writer.write.mode(mode).parquet(table_path(root, name))

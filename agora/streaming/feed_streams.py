@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from agora.functions.columns import day_of, hour_of
 from agora.operators import sequence as Q
 from agora.schema import SCHEMAS
-from agora.session import is_directory, local_path, output_path, path_exists
+from agora.session import is_directory, local_path, path_exists, progress_path
 from agora.sources.tables import table_path
 
 LATE_AFTER_HOURS = 24
@@ -109,8 +109,8 @@ def write_late(spark: SparkSession, source: str, out: str, max_files: int | None
 def daily_action_counts(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Running counts per event day, action and status; too-late rows go to a side table."""
-    out = out or output_path(spark, "streaming_daily_action_counts")
     source = source or feed_source(root, spark=spark)
+    out = out or progress_path(spark, "streaming_daily_action_counts", source)
     events = on_time_events(read_feed(spark, source, max_files))
     counts = events.groupBy(day_of("event_time").alias("day"), "action", "status").agg(
         F.count(F.lit(1)).alias("events")
@@ -128,8 +128,8 @@ def hourly_visitors(spark: SparkSession, root: str, out: str | None = None, sour
     a batch aggregation of that bounded state, so no set of addresses is ever
     held per hour.
     """
-    out = out or output_path(spark, "streaming_hourly_visitors")
     source = source or feed_source(root, spark=spark)
+    out = out or progress_path(spark, "streaming_hourly_visitors", source)
     events = on_time_events(read_feed(spark, source, max_files))
     per_ip = events.groupBy(hour_of("event_time").alias("hour"), "ip").agg(F.count(F.lit(1)).alias("events"))
     state = latest(spark, out, ["hour", "ip"], run_changes(per_ip, out))
@@ -141,8 +141,8 @@ def hourly_visitors(spark: SparkSession, root: str, out: str | None = None, sour
 def error_alerts(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,
                  max_files: int | None = None, min_events: int = 5, min_share: float = 0.5) -> DataFrame:
     """Ten-minute event-time windows in which an action failed at least half the time."""
-    out = out or output_path(spark, "streaming_error_alerts")
     source = source or feed_source(root, spark=spark)
+    out = out or progress_path(spark, "streaming_error_alerts", source)
     events = on_time_events(read_feed(spark, source, max_files))
     windows = events.groupBy(F.window("ts", "10 minutes").alias("w"), "action").agg(
         F.count(F.lit(1)).alias("events"),
@@ -157,8 +157,8 @@ def error_alerts(spark: SparkSession, root: str, out: str | None = None, source:
 def first_visits(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,
                  max_files: int | None = None) -> DataFrame:
     """Each visitor address once, at its first row by (received_time, event_seq)."""
-    out = out or output_path(spark, "streaming_first_visits")
     source = source or feed_source(root, spark=spark)
+    out = out or progress_path(spark, "streaming_first_visits", source)
     rows = read_feed(spark, source, max_files).where(F.col("ip").isNotNull())
     first = rows.groupBy("ip").agg(F.min(F.struct("received_time", "event_seq", "event_time")).alias("f"))
     return latest(spark, out, ["ip"], run_changes(first, out)).select(
@@ -170,8 +170,8 @@ def first_visits(spark: SparkSession, root: str, out: str | None = None, source:
 def login_state(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,
                 max_files: int | None = None) -> DataFrame:
     """Each account's current logged-in state from recorded account changes."""
-    out = out or output_path(spark, "streaming_login_state")
     source = source or feed_source(root, spark=spark)
+    out = out or progress_path(spark, "streaming_login_state", source)
     rows = read_feed(spark, source, max_files).where(
         F.col("user_id").isNotNull()
         & (F.col("status") == "success")
@@ -204,8 +204,9 @@ def session_windows(spark: SparkSession, root: str, out: str | None = None, sour
     time-chunked scan (previous event time per account), so a busy account is
     spread over many tasks.
     """
-    out = out or output_path(spark, "streaming_session_windows")
-    landed = land_events(spark, source or feed_source(root, spark=spark), out, max_files)
+    source = source or feed_source(root, spark=spark)
+    out = out or progress_path(spark, "streaming_session_windows", source)
+    landed = land_events(spark, source, out, max_files)
     events = landed.where(F.col("user_id").isNotNull()).select("user_id", "event_seq", "event_time")
     events = Q.with_chunk(events, "event_time")
     order = ["event_time", "event_seq"]

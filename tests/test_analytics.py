@@ -167,7 +167,7 @@ def test_forecast_beats_the_mean_on_held_out_days(spark):
     assert len(days) >= 6
     model_err = np.mean([abs(pred[d] - held[d]) for d in days])
     mean_err = np.mean([abs(mean - held[d]) for d in days])
-    assert model_err <= mean_err * 1.1
+    assert model_err < mean_err
 
 
 def test_ranks_that_do_not_settle_are_an_error(spark):

@@ -108,3 +108,17 @@ def test_report_is_saved_over_the_previous_one(spark, sf001, tmp_path):
     J.daily_activity_report(spark, sf001, end="2025-03-10", output=output)
     again = J.daily_activity_report(spark, sf001, end="2025-03-05", output=output)
     assert [r["day"].day for r in again.collect()] == [2, 3, 4, 5]
+
+
+def test_days_stored_in_folders_are_pruned_and_few_files_are_written(spark, sf001, tmp_path):
+    from agora.sources.tables import read_log, read_table, write_table
+    root = str(tmp_path / "stored")
+    write_table(read_table(spark, sf001, "logs").repartition(16), root, "logs")
+    folders = list((tmp_path / "stored" / "logs.parquet").glob("day=*"))
+    files = list((tmp_path / "stored" / "logs.parquet").glob("day=*/*.parquet"))
+    assert len(folders) <= len(files) <= 2 * len(folders)
+    others = [read_table(spark, sf001, n) for n in ("topics", "action_type", "status_type")]
+    stored, flat = (R.daily_activity_report(read_log(spark, r), *others, "2025-03-02", "2025-03-09") for r in (root, sf001))
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert stored.collect() == flat.collect()

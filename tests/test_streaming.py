@@ -63,13 +63,12 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     paths = _split_feed(root, staged, 4)
     live = str(tmp_path / "live")
     os.makedirs(live)
-    out = str(tmp_path / "out")
     for p in paths[:2]:
         shutil.copy2(p, live)
-    S.daily_action_counts(spark, root, out=out, source=live, max_files=1)
+    S.daily_action_counts(spark, root, source=live, max_files=1)
     for p in paths[2:]:
         shutil.copy2(p, live)
-    got = S.daily_action_counts(spark, root, out=out, source=live, max_files=1)
+    got = S.daily_action_counts(spark, root, source=live, max_files=1)
     assert_same_rows(got.toPandas(), oracle(root, S.DAILY_ACTION_COUNTS_SQL))
 
 

@@ -6,7 +6,6 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from agora.plans import load_jobs
 from agora.streaming import feed_streams as S
 from conftest import assert_same_rows, oracle
 

@@ -15,6 +15,8 @@ passes over the documents, not more memory.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,23 +28,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-
-# What a byte counts as in a word: 0 outside words, letters in lower case.
-_SYMBOL = np.zeros(256, np.uint64)
-for _low, _high in ((48, 58), (97, 123), (128, 256)):
-    _SYMBOL[_low:_high] = np.arange(_low, _high)
-_SYMBOL[65:91] = np.arange(97, 123)
-
+# Scripts written without spaces, in which every character counts as a word: those of
+# South-East Asia, Han, Kana, Bopomofo and Yi.
+_UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x2E80, 0x2FDF),
+    (0x3005, 0x3007), (0x3021, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF),
+    (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF),
+)
+_VARIANTS = ((0xFE00, 0xFE0F), (0xE0100, 0xE01EF))
+
+
+def _kinds() -> np.ndarray:
+    """What each code point is: 0 outside words, 1 a part of a word, 2 a word of its own."""
+    kinds = np.zeros(sys.maxunicode + 1, np.uint8)
+    for run in re.finditer(r"[^\W_]+", "".join(map(chr, range(len(kinds))))):
+        kinds[run.start() : run.end()] = 1
+    # Accents and vowel signs belong to their letter's word.
+    for code in range(0x300, 0x20000):
+        if unicodedata.category(chr(code)) in ("Mn", "Mc"):
+            kinds[code] = 1
+    for low, high in _VARIANTS:
+        kinds[low : high + 1] = 0
+    for low, high in _UNSPACED:
+        kinds[low : high + 1] *= 2
+    return kinds
+
+
+_KIND = _kinds()
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 2**64)
 _TABLE_BITS = 22
-_CHUNK_BYTES = 1 << 20
+_CHUNK_CHARS = 1 << 20
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _bounds(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last position of every word; no word reaches from one text into the next."""
+    kinds = _KIND[codes]
+    joined = (kinds[:-1] == 1) & (kinds[1:] == 1)
+    inner = offsets[(offsets > 0) & (offsets < len(codes))]
+    joined[inner - 1] = False
+    begins, ends = kinds != 0, kinds != 0
+    begins[1:] &= ~joined
+    ends[:-1] &= ~joined
+    return np.flatnonzero(begins), np.flatnonzero(ends)
 
 
-def words(text: str | None) -> list[bytes]:
-    """Runs of letters and digits, A-Z lower-cased; every character beyond ASCII counts as a letter."""
-    return WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())
+def words(folded: str) -> list[str]:
+    """The words of a case-folded text: runs of letters and digits, single characters in scripts without spaces."""
+    begins, ends = _bounds(_codes(folded), np.empty(0, np.int64))
+    return [folded[a:b] for a, b in zip(begins.tolist(), (ends + 1).tolist())]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -62,21 +100,12 @@ class _Hasher:
     def __init__(self) -> None:
         self.up = self.down = np.empty(0, np.uint64)
 
-    def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def words(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every word and the number of the text it is in."""
-        if len(data) + 1 > len(self.up):
-            self.up, self.down = (_powers(x, max(len(data) + 1, _CHUNK_BYTES)) for x in (_BASE, _UNBASE))
-        symbols = _SYMBOL[data]
-        inside = symbols != 0
-        begins, ends = inside.copy(), inside.copy()
-        begins[1:] &= ~inside[:-1]
-        ends[:-1] &= ~inside[1:]
-        first = offsets[:-1][offsets[:-1] < offsets[1:]]
-        begins[first] = inside[first]
-        last = offsets[1:][offsets[:-1] < offsets[1:]] - 1
-        ends[last] = inside[last]
-        begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-        sums = np.cumsum(symbols * self.up[: len(data)], dtype=np.uint64)
+        if len(codes) + 1 > len(self.up):
+            self.up, self.down = (_powers(x, max(len(codes) + 1, _CHUNK_CHARS)) for x in (_BASE, _UNBASE))
+        begins, ends = _bounds(codes, offsets)
+        sums = np.cumsum(codes * self.up[: len(codes)], dtype=np.uint64)
         before = np.where(begins > 0, sums[begins - 1], np.uint64(0))
         return _mix((sums[ends] - before) * self.down[begins]), np.searchsorted(offsets, begins, "right") - 1
 
@@ -90,7 +119,7 @@ class _Hasher:
         return _mix(total[whole]), texts[:count][whole]
 
 
-def _shingle_set(found: list[bytes], size: int) -> set[tuple[bytes, ...]]:
+def _shingle_set(found: list[str], size: int) -> set[tuple[str, ...]]:
     return set(zip(*(found[i:] for i in range(size))))
 
 
@@ -98,18 +127,18 @@ class Sketches:
     """MinHash sketches of benchmark items, partitioned by shingle length and number of shingles."""
 
     def __init__(self, items: list[tuple[object, str | None]], shingle: int, least: float) -> None:
-        self.sets: list[tuple[object, int, set[tuple[bytes, ...]], int]] = []
+        self.sets: list[tuple[object, int, set[tuple[str, ...]], int]] = []
         owners: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         hasher = _Hasher()
         for item_id, text in items:
-            found = words(text)
+            found = words((text or "").casefold())
             if not found:
                 continue
             size = min(shingle, len(found))
             grams = _shingle_set(found, size)
             need = int(np.ceil(least * len(grams) - 1e-9))
-            data = np.frombuffer(b" ".join(found), np.uint8)
-            hashes, _ = hasher.shingles(*hasher.words(data, np.array([0, len(data)])), size)
+            codes = _codes(" ".join(found))
+            hashes, _ = hasher.shingles(*hasher.words(codes, np.array([0, len(codes)])), size)
             for value in np.unique(hashes)[: len(grams) - need + 1]:
                 owners[size][int(value)].append(len(self.sets))
             self.sets.append((item_id, size, grams, need))
@@ -123,10 +152,10 @@ class Sketches:
             out[size][np.fromiter(of, np.uint64, len(of)) >> np.uint64(64 - _TABLE_BITS)] = True
         return out
 
-    def verify(self, text: str, candidates: set[int]) -> Iterator[tuple[object, int, int]]:
-        """Items of ``candidates`` that ``text`` holds: id, shingles found and shingles in all."""
-        found = words(text)
-        grams: dict[int, set[tuple[bytes, ...]]] = {}
+    def verify(self, folded: str, candidates: set[int]) -> Iterator[tuple[object, int, int]]:
+        """Items of ``candidates`` that a case-folded text holds: id, shingles found and shingles in all."""
+        found = words(folded)
+        grams: dict[int, set[tuple[str, ...]]] = {}
         for i in sorted(candidates):
             item_id, size, wanted, need = self.sets[i]
             if size not in grams:
@@ -136,13 +165,17 @@ class Sketches:
                 yield item_id, shared, len(wanted)
 
 
-def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of texts of about a megabyte; a longer text is a run of its own."""
-    start = 0
-    while start < len(offsets) - 1:
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + _CHUNK_BYTES, "right")) - 1)
-        yield start, end
-        start = end
+def _chunks(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The case-folded texts in runs of about a million characters, each with its first position."""
+    texts, size, first = [], 0, 0
+    for i, text in enumerate(column.cast(pa.large_binary())):
+        texts.append((text.as_py() or b"").decode("utf-8", "replace").casefold())
+        size += len(texts[-1])
+        if size >= _CHUNK_CHARS:
+            yield first, texts
+            texts, size, first = [], 0, i + 1
+    if texts:
+        yield first, texts
 
 
 def leaks(
@@ -158,7 +191,8 @@ def leaks(
     """Benchmark items of which a document holds at least ``least`` of the shingles.
 
     Returns ``doc_id``, ``item_id`` and ``containment``, one row per document row and item.
-    An item with fewer words than a shingle is one shingle of all its words. Items
+    Case is folded by Unicode, so that ``SS`` equals sharp s, and punctuation of any kind ends a
+    word. An item with fewer words than a shingle is one shingle of all its words. Items
     without words, and NULL or empty texts, match nothing; rows repeated in either
     table match repeatedly. Other columns of both tables are ignored.
     """
@@ -183,13 +217,10 @@ def _search(texts: DataFrame, shared: Broadcast, schema: StructType) -> DataFram
         sketches, hasher = shared.value, _Hasher()
         tables = sketches.tables()
         for batch in batches:
-            ids, column = batch.column(0), batch.column(1).cast(pa.large_string())
-            offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-            data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
             out: list[tuple[int, object, float]] = []
-            for start, end in _chunks(offsets):
-                own = offsets[start : end + 1] - offsets[start]
-                hashes, of = hasher.words(data[offsets[start] : offsets[end]], own)
+            for start, folded in _chunks(batch.column(1)):
+                offsets = np.cumsum([0, *map(len, folded)])
+                hashes, of = hasher.words(_codes("".join(folded)), offsets)
                 candidates: dict[int, set[int]] = defaultdict(set)
                 for size, table in tables.items():
                     values, at = hasher.shingles(hashes, of, size)
@@ -197,11 +228,11 @@ def _search(texts: DataFrame, shared: Broadcast, schema: StructType) -> DataFram
                     for value, text in zip(values[maybe].tolist(), at[maybe].tolist()):
                         candidates[text].update(sketches.owners[size].get(value, ()))
                 for text, items in sorted(candidates.items()):
-                    for item_id, n, m in sketches.verify(column[start + text].as_py(), items):
+                    for item_id, n, m in sketches.verify(folded[text], items):
                         out.append((start + text, item_id, n / m))
             at, items, shares = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(at, pa.int64())), pa.array(items, item_type), pa.array(shares, pa.float64())], schema.names
+                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(items, item_type), pa.array(shares, pa.float64())], schema.names
             )
 
     return texts.mapInArrow(run, schema)

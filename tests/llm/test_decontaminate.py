@@ -1,11 +1,20 @@
 import random
 import re
+import unicodedata
 
 from agora.llm import decontaminate
 
 
 def shingles(text, size):
-    found = re.findall(r"(?:[0-9a-z]|[^\x00-\x7f])+", re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
+    found, inside = [], False
+    for c in (text or "").casefold():
+        alone = unicodedata.name(c, "").startswith(("CJK UNIFIED", "HIRAGANA", "KATAKANA", "THAI"))
+        letter = unicodedata.category(c)[0] in "LNM"
+        if letter and inside and not alone:
+            found[-1] += c
+        elif letter:
+            found.append(c)
+        inside = letter and not alone
     return found, {tuple(found[i : i + size]) for i in range(len(found) - size + 1)}
 
 
@@ -24,7 +33,7 @@ def by_comparing_all(docs, items):
 
 def test_matches_comparing_all_pairs(spark):
     rng = random.Random(3)
-    vocabulary = ["Ärger", "été", "x1", *(f"w{i}" for i in range(300))]
+    vocabulary = ["Ärger", "été", "x1", "Straße", "ΣΟΦΟΣ", "हिन्दी", "“so”", "a—b", "東京タワー", "ภาษา", *(f"w{i}" for i in range(300))]
 
     def prose(n):
         return "".join(rng.choice(vocabulary) + rng.choice([" ", ", ", "\n", ". "]) for _ in range(n))
@@ -61,3 +70,13 @@ def test_odd_rows_and_blocks(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "10", "2", "9", "None"]
     assert decontaminate.leaks(spark, docs.limit(0), items).count() == 0
     assert decontaminate.leaks(spark, docs, items.limit(0)).count() == 0
+
+
+def test_letters_beyond_ascii(spark):
+    items = [(1, "Größe und Maß der été naïve Straße"), (2, "the quick brown fox jumps over"), (3, "東京は日本の首都です")]
+    docs = [(1, "…GRÖSSE UND MASS DER ÉTÉ NAÏVE STRASSE…"), (2, "He said “the quick—brown fox” jumps over…"), (3, "私は東京は日本の首都ですと言った"),
+            (4, "東京 größer")]
+    got = decontaminate.leaks(
+        spark, spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    )
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]

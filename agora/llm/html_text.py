@@ -1,6 +1,6 @@
 """Extract the article from web pages by deducing each site's template.
 
-The elements of a page are tokens, named by their path. Over the pages of one host,
+The elements of a page are tokens, named by a running hash of their path, however deep. Over the pages of one host,
 every token has an occurrence vector: how often it occurs on each page. Tokens with
 equal vectors form a class. Classes that occur once per page on most pages, with more
 than one token, are valid; nested in each other they are the template, and what their
@@ -11,8 +11,8 @@ are compared by a 64-bit digest, so that a host may have any number of pages.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -50,58 +50,71 @@ ARTICLE_WORDS = frozenset(("articlebody", "main"))
 # Where an element that was left open ends.
 _LISTS = frozenset(("ul", "ol", "menu"))
 _P_HOLDERS = frozenset("article main section div td th li blockquote body aside nav header footer form figure button".split())
-# Deeper elements count as their ancestor at this depth.
-_DEPTH = 12
 
 
 class Element(NamedTuple):
-    """An open element: its tag, its path, and whether it or an ancestor stands apart from the article."""
+    """An element: its tag, a hash of its path, its parent's place on the page, and its depth.
+
+    ``article`` says whether it is marked as an article, ``apart`` whether it or an
+    ancestor stands apart from the article.
+    """
 
     tag: str
-    path: str
+    path: int
+    parent: int
+    depth: int
+    article: bool
     apart: bool
 
 
-class Block(NamedTuple):
-    """A piece of text between two block boundaries, and the element that holds it."""
+class Page(NamedTuple):
+    """The elements of a page, parents first, and its blocks of text as pieces, each with the place of its element."""
+
+    elements: list[Element]
+    blocks: list[list[tuple[int, str]]]
 
-    path: str
-    text: str
 
+_ROOT = Element("", 0, 0, 0, False, False)
 
-def _open(parent: Element, depth: int, tag: str, attributes: str) -> Element:
+
+@lru_cache(maxsize=1 << 14)
+def _read(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's label, and whether it is marked as an article and as apart from one."""
     named = {k.lower(): _WORD.findall(v.lower()) for k, v in _ATTRIBUTE.findall(attributes)}
     words = {w for k in ("class", "id", "role") for w in named.get(k, ())}
-    apart = parent.apart or tag in APART_TAGS or "hidden" in named or not words.isdisjoint(APART_WORDS)
-    if depth > _DEPTH:
-        return Element(tag, parent.path, apart)
+    apart = tag in APART_TAGS or "hidden" in named or not words.isdisjoint(APART_WORDS)
     article = tag in ARTICLE_TAGS or not ARTICLE_WORDS.isdisjoint(named.get("role", []) + named.get("itemprop", []))
-    label = ".".join([tag, *sorted(named.get("class", ()))]) + "*" * article
-    return Element(tag, f"{parent.path}/{label}", apart)
+    return ".".join([tag, *sorted(named.get("class", ()))]) + "*" * article, article, apart
+
+
+def _open(parent: Element, place: int, tag: str, attributes: str) -> Element:
+    # Long attributes, such as embedded images, aren't worth remembering.
+    label, article, apart = (_read if len(attributes) < 300 else _read.__wrapped__)(tag, attributes)
+    path = xxhash.xxh64_intdigest(f"{parent.path}/{label}") >> 1
+    return Element(tag, path, place, parent.depth + 1, article, parent.apart or apart)
 
 
-def parse(html: str) -> tuple[list[Block], dict[str, int]]:
-    """The text blocks of a page in order, and how often each element path occurs."""
-    blocks: list[Block] = []
-    counts: dict[str, int] = defaultdict(int)
-    stack, pieces, at = [Element("", "", False)], [], 0
+def parse(html: str) -> Page:
+    """The elements and text blocks of a page, in order."""
+    elements, blocks = [_ROOT], []
+    stack, pieces, at = [0], [], 0
 
     def end_block() -> None:
-        text = " ".join("".join(pieces).split())
-        pieces.clear()
-        if text:
-            blocks.append(Block(stack[-1].path, text))
+        if pieces:
+            blocks.append(pieces.copy())
+            pieces.clear()
 
     def add(text: str) -> None:
-        if text and not stack[-1].apart:
-            pieces.append(unescape(text))
+        if text and not elements[stack[-1]].apart:
+            pieces.append((stack[-1], unescape(text)))
 
     def close(tag: str, within: frozenset[str] = frozenset()) -> None:
         for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag == tag:
+            open_tag = elements[stack[i]].tag
+            if open_tag == tag:
                 del stack[i:]
                 return
-            if stack[i].tag in within:
+            if open_tag in within:
                 return
 
     while found := _MARKUP.search(html, at):
@@ -112,7 +125,7 @@ def parse(html: str) -> tuple[list[Block], dict[str, int]]:
             continue
         tag = tag.lower()
         if tag == "br":
-            pieces.append(" ")
+            pieces.append((stack[-1], " "))
         if tag not in INLINE:
             end_block()
         if slash:
@@ -122,77 +135,105 @@ def parse(html: str) -> tuple[list[Block], dict[str, int]]:
                 close("p", _P_HOLDERS)
             if tag == "li":
                 close("li", _LISTS)
-            element = _open(stack[-1], len(stack), tag, attributes)
             if tag in RAW:
                 end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
                 continue
             if not attributes.endswith("/") or tag not in ("svg", "path"):
-                stack.append(element)
-                if len(stack) <= _DEPTH + 1 and tag not in INLINE:
-                    counts[element.path] += 1
+                elements.append(_open(elements[stack[-1]], stack[-1], tag, attributes))
+                stack.append(len(elements) - 1)
     add(html[at:])
     end_block()
-    return blocks, dict(counts)
+    return Page(elements, blocks)
+
+
+def _sizes(page: Page) -> list[int]:
+    """How much text each element holds."""
+    sizes = [0] * len(page.elements)
+    for block in page.blocks:
+        for place, text in block:
+            sizes[place] += 0 if text.isspace() else len(text)
+    for place in range(len(sizes) - 1, 0, -1):
+        sizes[page.elements[place].parent] += sizes[place]
+    return sizes
 
 
-def _inside(path: str, slot: str) -> bool:
-    return path == slot or path.startswith(slot + "/")
+def _within(page: Page, slots: set[int]) -> list[bool]:
+    """For each element, whether it is or lies in one of the elements at ``slots``."""
+    inside: list[bool] = []
+    for place, element in enumerate(page.elements):
+        inside.append(place in slots or (place > 0 and inside[element.parent]))
+    return inside
 
 
-def _own_slot(blocks: list[Block]) -> str:
-    """The slot of a page that doesn't follow its host's template."""
-    articles = [b.path[: b.path.index("*") + 1] for b in blocks if "*" in b.path]
-    return articles[0] if articles else ""
+def _own_slots(page: Page) -> set[int]:
+    """The slot of a page that doesn't follow its host's template: its first article with text, or all of it."""
+    sizes = _sizes(page)
+    first = next((i for i, e in enumerate(page.elements) if e.article and sizes[i]), 0)
+    return {i for i, e in enumerate(page.elements) if e.path == page.elements[first].path}
+
+
+def _lines(page: Page, kept: list[bool]) -> list[tuple[int, str]]:
+    """The text of each block in the elements to keep, with the path of its first element."""
+    lines = []
+    for block in page.blocks:
+        pieces = [(place, text) for place, text in block if kept[place]]
+        text = " ".join("".join(text for _, text in pieces).split())
+        if text:
+            lines.append((page.elements[pieces[0][0]].path, text))
+    return lines
 
 
-def article(blocks: list[Block], slot: str | None) -> str:
+def article(page: Page, slot: int | None) -> str:
     """The blocks in ``slot``, one per line."""
-    if slot is None or not any(_inside(b.path, slot) for b in blocks):
-        slot = _own_slot(blocks)
-    return "\n".join(b.text for b in blocks if _inside(b.path, slot))
+    slots = {i for i, e in enumerate(page.elements) if e.path == slot}
+    lines = _lines(page, _within(page, slots)) if slots else []
+    return "\n".join(text for _, text in lines or _lines(page, _within(page, _own_slots(page))))
 
 
 def templates(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html", most: float = 0.5) -> DataFrame:
-    """The article's slot of each host: ``host`` and ``slot``, an element path.
+    """The article's slot of each host: ``host`` and ``slot``, the hash of an element's path.
 
     A host whose pages share no template has no row.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-            for name, page, html in zip(*(c.to_pylist() for c in batch.columns)):
-                blocks, counts = parse(html or "")
-                held: dict[str, int] = defaultdict(int)
-                for block in blocks:
-                    path = block.path
-                    while path:
-                        held[path] += len(block.text)
-                        path = path[: path.rindex("/")]
-                for path, n in counts.items():
-                    row = seen[name, path]
+            seen: dict[tuple[str, int], list[int]] = {}
+            for name, key, html in zip(*(c.to_pylist() for c in batch.columns)):
+                page = parse(html or "")
+                counts: dict[int, list[int]] = {}
+                for element, size in zip(page.elements[1:], _sizes(page)[1:]):
+                    if element.tag not in INLINE:
+                        row = counts.setdefault(element.path, [0, 0, element.depth, element.article])
+                        row[0] += 1
+                        row[1] += size
+                for path, (n, size, depth, marked) in counts.items():
+                    row = seen.setdefault((name, path), [0, 0, 0, 0, depth, int(marked)])
                     row[0] += 1
                     row[1] += n
-                    row[2] += held[path]
-                    row[3] ^= xxhash.xxh64_intdigest(f"{page}:{n}") >> 1
-            columns = [*zip(*seen)] or [(), ()]
-            numbers = [*zip(*seen.values())] or [()] * 4
+                    row[2] += size
+                    row[3] ^= xxhash.xxh64_intdigest(f"{key}:{n}") >> 1
+            names, paths = [*zip(*seen)] or [(), ()]
+            numbers = [paths, *([*zip(*seen.values())] or [()] * 6)]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.string()) for c in columns), *(pa.array(c, pa.int64()) for c in numbers)],
-                ["host", "path", "pages", "n", "chars", "vector"],
+                [pa.array(names, pa.string()), *(pa.array(c, pa.int64()) for c in numbers)],
+                ["host", "path", "pages", "n", "chars", "vector", "depth", "article"],
             )
 
     read = pages.select(
         host(F.col(url_column)).alias("host"), F.col(id_column).cast("string").alias("page"), F.col(html_column).alias("html")
     )
     tokens = (
-        read.mapInArrow(run, "host string, path string, pages long, n long, chars long, vector long")
+        read.mapInArrow(run, "host string, path long, pages long, n long, chars long, vector long, depth long, article long")
         .groupBy("host", "path")
-        .agg(*[F.sum(c).alias(c) for c in ("pages", "n", "chars")], F.bit_xor("vector").alias("vector"))
+        .agg(
+            *[F.sum(c).alias(c) for c in ("pages", "n", "chars")], F.bit_xor("vector").alias("vector"),
+            *[F.max(c).alias(c) for c in ("depth", "article")],
+        )
     )
     classes = tokens.groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"), F.max("n").alias("n"), F.collect_list(F.struct("path", "chars")).alias("tokens")
+        F.max("pages").alias("pages"), F.max("n").alias("n"), F.collect_list(F.struct("path", "chars", "depth", "article")).alias("tokens")
     )
     sizes = classes.groupBy("host").agg(F.max("pages").alias("all"), F.max(F.array_max("tokens.chars")).alias("text"))
     valid = (
@@ -201,9 +242,8 @@ def templates(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
         .select("host", "text", F.inline("tokens"))
     )
     # An article element if there is one, outermost first; else the innermost slot with most of the text.
-    depth = F.size(F.split("path", "/"))
-    is_article = F.col("path").endswith("*")
-    rank = F.struct(is_article, F.when(is_article, -depth).otherwise(depth), F.col("chars"), F.col("path"))
+    is_article = F.col("article") == 1
+    rank = F.struct(is_article, F.when(is_article, -F.col("depth")).otherwise(F.col("depth")), F.col("chars"), F.col("path"))
     slots = valid.where((F.col("chars") > 0) & (is_article | (F.col("chars") >= 0.8 * F.col("text"))))
     return slots.groupBy("host").agg(F.max_by("path", rank).alias("slot"))
 
@@ -222,7 +262,7 @@ def extract(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [article(parse(html or "")[0], slot) for html, slot in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [article(parse(html or ""), slot) for html, slot in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))

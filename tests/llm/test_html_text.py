@@ -43,3 +43,14 @@ def test_pages_that_leave_the_template_use_their_own_article(spark):
     rows = [(i, "http://a.org/", page(f"T{i}", f"<p>Text {i} of some length"), "", "") for i in range(9)]
     rows.append((9, "http://a.org/x", "<body><article><h1>Other</h1>layout</article><p>outside</body>", "", ""))
     assert texts(spark, rows)[9] == "Other\nlayout"
+
+
+def test_article_below_many_elements(spark):
+    # Pages of one site, made up for this test.
+    deep, end = "<div>" * 20, "</div>" * 20
+    rows = [(i, "http://a.org/", f"<body>{deep}<div class=left><p>Other story {i % 4}</div><div class=text><p>"
+             f"{f'Long text number {i}. ' * 9}</div>{end}</body>", "", "") for i in range(12)]
+    rows += [(20 + i, "http://b.org/", f"<body>{deep}<p>Teaser {i}<article><p>Text {i}</article>{end}</body>", "", "") for i in range(3)]
+    got = texts(spark, rows)
+    assert got == {i: (f"Long text number {i}. " * 9).strip() for i in range(12)} | {
+        20 + i: f"Text {i}" for i in range(3)}

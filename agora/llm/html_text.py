@@ -36,17 +36,18 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
-# Elements, and words in class, id or role, that mark what isn't part of an article.
+# Elements that never hold an article's text, and whole names in class, id or role that mark
+# what isn't part of an article unless they enclose it.
 APART_TAGS = frozenset(
-    "nav header footer aside form script style noscript template head iframe object svg button select textarea dialog menu".split()
+    "nav header footer aside script style noscript template head iframe object svg button select textarea dialog menu".split()
 )
-APART_WORDS = frozenset(
+APART_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
     "footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_TAGS = frozenset(("article", "main"))
-ARTICLE_WORDS = frozenset(("articlebody", "main"))
+ARTICLE_NAMES = frozenset(("articlebody", "main"))
 # Where an element that was left open ends.
 _LISTS = frozenset(("ul", "ol", "menu"))
 _P_HOLDERS = frozenset("article main section div td th li blockquote body aside nav header footer form figure button".split())
@@ -55,8 +56,8 @@ _P_HOLDERS = frozenset("article main section div td th li blockquote body aside
 class Element(NamedTuple):
     """An element: its tag, a hash of its path, its parent's place on the page, and its depth.
 
-    ``article`` says whether it is marked as an article, ``apart`` whether it or an
-    ancestor stands apart from the article.
+    ``article`` says whether it is marked as an article, ``silent`` whether its text is
+    never an article's, and ``apart`` whether its name marks it as apart from the article.
     """
 
     tag: str
@@ -64,6 +65,7 @@ class Element(NamedTuple):
     parent: int
     depth: int
     article: bool
+    silent: bool
     apart: bool
 
 
@@ -74,24 +76,26 @@ class Page(NamedTuple):
     blocks: list[list[tuple[int, str]]]
 
 
-_ROOT = Element("", 0, 0, 0, False, False)
+_ROOT = Element("", 0, 0, 0, False, False, False)
 
 
 @lru_cache(maxsize=1 << 14)
-def _read(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's label, and whether it is marked as an article and as apart from one."""
-    named = {k.lower(): _WORD.findall(v.lower()) for k, v in _ATTRIBUTE.findall(attributes)}
-    words = {w for k in ("class", "id", "role") for w in named.get(k, ())}
-    apart = tag in APART_TAGS or "hidden" in named or not words.isdisjoint(APART_WORDS)
-    article = tag in ARTICLE_TAGS or not ARTICLE_WORDS.isdisjoint(named.get("role", []) + named.get("itemprop", []))
-    return ".".join([tag, *sorted(named.get("class", ()))]) + "*" * article, article, apart
+def _read(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
+    """An element's label, and whether it is marked as an article, silent and apart."""
+    named = {k.lower(): v.lower().strip("\"'").split() for k, v in _ATTRIBUTE.findall(attributes)}
+    names = {v for k in ("class", "id", "role") for v in named.get(k, ())}
+    silent = tag in APART_TAGS or "hidden" in named
+    apart = tag == "form" or (tag not in ("html", "body") and not names.isdisjoint(APART_NAMES))
+    article = tag in ARTICLE_TAGS or not ARTICLE_NAMES.isdisjoint(named.get("role", []) + named.get("itemprop", []))
+    label = ".".join([tag, *sorted(w for v in named.get("class", ()) for w in _WORD.findall(v))])
+    return label + "*" * article, article, silent, apart
 
 
 def _open(parent: Element, place: int, tag: str, attributes: str) -> Element:
     # Long attributes, such as embedded images, aren't worth remembering.
-    label, article, apart = (_read if len(attributes) < 300 else _read.__wrapped__)(tag, attributes)
+    label, article, silent, apart = (_read if len(attributes) < 300 else _read.__wrapped__)(tag, attributes)
     path = xxhash.xxh64_intdigest(f"{parent.path}/{label}") >> 1
-    return Element(tag, path, place, parent.depth + 1, article, parent.apart or apart)
+    return Element(tag, path, place, parent.depth + 1, article, parent.silent or silent, apart)
 
 
 def parse(html: str) -> Page:
@@ -105,7 +109,7 @@ def parse(html: str) -> Page:
             pieces.clear()
 
     def add(text: str) -> None:
-        if text and not elements[stack[-1]].apart:
+        if text and not elements[stack[-1]].silent:
             pieces.append((stack[-1], unescape(text)))
 
     def close(tag: str, within: frozenset[str] = frozenset()) -> None:
@@ -147,22 +151,34 @@ def parse(html: str) -> Page:
     return Page(elements, blocks)
 
 
-def _sizes(page: Page) -> list[int]:
-    """How much text each element holds."""
+def _sizes(page: Page, kept: list[bool] | None = None) -> list[int]:
+    """How much text each element holds, in all or in the elements to keep."""
     sizes = [0] * len(page.elements)
     for block in page.blocks:
         for place, text in block:
-            sizes[place] += 0 if text.isspace() else len(text)
+            if (kept is None or kept[place]) and not text.isspace():
+                sizes[place] += len(text)
     for place in range(len(sizes) - 1, 0, -1):
         sizes[page.elements[place].parent] += sizes[place]
     return sizes
 
 
 def _within(page: Page, slots: set[int]) -> list[bool]:
-    """For each element, whether it is or lies in one of the elements at ``slots``."""
+    """For each element, whether it belongs to one of the elements at ``slots``.
+
+    Elements inside a slot that are named as apart don't, unless they are or enclose
+    the article. Articles within an article, such as comments, don't count as one.
+    """
+    holds = [e.article for e in page.elements]
+    for place in range(len(holds) - 1, 0, -1):
+        holds[page.elements[place].parent] |= holds[place]
     inside: list[bool] = []
+    in_article: list[bool] = []
     for place, element in enumerate(page.elements):
-        inside.append(place in slots or (place > 0 and inside[element.parent]))
+        above = place > 0 and in_article[element.parent]
+        in_article.append(above or element.article)
+        apart = element.apart and (above or not holds[place])
+        inside.append(place in slots or (place > 0 and inside[element.parent] and not apart))
     return inside
 
 
@@ -203,43 +219,53 @@ def templates(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
             for name, key, html in zip(*(c.to_pylist() for c in batch.columns)):
                 page = parse(html or "")
                 counts: dict[int, list[int]] = {}
-                for element, size in zip(page.elements[1:], _sizes(page)[1:]):
+                for element, size, whole in [*zip(page.elements, _sizes(page, _within(page, {0})), _sizes(page))][1:]:
                     if element.tag not in INLINE:
-                        row = counts.setdefault(element.path, [0, 0, element.depth, element.article])
+                        row = counts.setdefault(element.path, [0, 0, 0, element.depth, element.article])
                         row[0] += 1
                         row[1] += size
-                for path, (n, size, depth, marked) in counts.items():
-                    row = seen.setdefault((name, path), [0, 0, 0, 0, depth, int(marked)])
+                        row[2] += whole
+                for path, (n, size, whole, depth, marked) in counts.items():
+                    row = seen.setdefault((name, path), [0, 0, 0, 0, 0, depth, int(marked)])
                     row[0] += 1
                     row[1] += n
                     row[2] += size
-                    row[3] ^= xxhash.xxh64_intdigest(f"{key}:{n}") >> 1
+                    row[3] += whole
+                    row[4] ^= xxhash.xxh64_intdigest(f"{key}:{n}") >> 1
             names, paths = [*zip(*seen)] or [(), ()]
-            numbers = [paths, *([*zip(*seen.values())] or [()] * 6)]
+            numbers = [paths, *([*zip(*seen.values())] or [()] * 7)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.string()), *(pa.array(c, pa.int64()) for c in numbers)],
-                ["host", "path", "pages", "n", "chars", "vector", "depth", "article"],
+                ["host", "path", "pages", "n", "chars", "whole", "vector", "depth", "article"],
             )
 
     read = pages.select(
         host(F.col(url_column)).alias("host"), F.col(id_column).cast("string").alias("page"), F.col(html_column).alias("html")
     )
     tokens = (
-        read.mapInArrow(run, "host string, path long, pages long, n long, chars long, vector long, depth long, article long")
+        read.mapInArrow(run, "host string, path long, pages long, n long, chars long, whole long, vector long, depth long, article long")
         .groupBy("host", "path")
         .agg(
-            *[F.sum(c).alias(c) for c in ("pages", "n", "chars")], F.bit_xor("vector").alias("vector"),
+            *[F.sum(c).alias(c) for c in ("pages", "n", "chars", "whole")], F.bit_xor("vector").alias("vector"),
             *[F.max(c).alias(c) for c in ("depth", "article")],
         )
     )
     classes = tokens.groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"), F.max("n").alias("n"), F.collect_list(F.struct("path", "chars", "depth", "article")).alias("tokens")
+        F.max("pages").alias("pages"), F.max("n").alias("n"), F.collect_list(F.struct("path", "chars", "whole", "depth", "article")).alias("tokens")
+    )
+    sizes = classes.groupBy("host").agg(
+        F.max("pages").alias("all"), *[F.max(F.array_max(f"tokens.{c}")).alias(f"all_{c}") for c in ("chars", "whole")]
     )
-    sizes = classes.groupBy("host").agg(F.max("pages").alias("all"), F.max(F.array_max("tokens.chars")).alias("text"))
     valid = (
         classes.join(sizes, "host")
         .where((F.col("n") == F.col("pages")) & (F.col("pages") >= most * F.col("all")) & (F.size("tokens") > 1))
-        .select("host", "text", F.inline("tokens"))
+        .select("host", "all_chars", "all_whole", F.inline("tokens"))
+    )
+    # Where nearly all text is in elements named as apart, the names say nothing about the article.
+    named = F.col("all_chars") >= 0.1 * F.col("all_whole")
+    valid = valid.select(
+        "host", "path", "depth", "article", F.when(named, F.col("chars")).otherwise(F.col("whole")).alias("chars"),
+        F.when(named, F.col("all_chars")).otherwise(F.col("all_whole")).alias("text"),
     )
     # An article element if there is one, outermost first; else the innermost slot with most of the text.
     is_article = F.col("article") == 1

@@ -54,3 +54,16 @@ def test_article_below_many_elements(spark):
     got = texts(spark, rows)
     assert got == {i: (f"Long text number {i}. " * 9).strip() for i in range(12)} | {
         20 + i: f"Text {i}" for i in range(3)}
+
+
+def test_names_never_drop_the_article(spark):
+    # Pages of several sites, made up for this test.
+    layouts = [
+        '<body class="no-sidebar"><nav>Menu</nav><div class="text"><p>{}</div></body>',
+        '<body><nav>Menu</nav><div class="content with-sidebar"><p>{}</div></body>',
+        '<body><nav>Menu</nav><article class="post has-comments"><p>{}<div class="comments"><article>First!</article></div></article></body>',
+        '<body><div class="widget"><form id="page"><div class="text"><p>{}</div></form></div><footer>Site</footer></body>',
+        '<body><div class="sidebar"><article class="banner"><p>{}</article></div><p>Around it</body>',
+    ]
+    rows = [(10 * k + i, f"http://{k}.org/{i}", layout.format(f"Text {i} of site {k}"), "", "") for k, layout in enumerate(layouts) for i in range(5)]
+    assert texts(spark, rows) == {10 * k + i: f"Text {i} of site {k}" for k in range(len(layouts)) for i in range(5)}

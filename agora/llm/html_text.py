@@ -4,7 +4,9 @@ The elements of a page are tokens, named by a running hash of their path, howeve
 every token has an occurrence vector: how often it occurs on each page. Tokens with
 equal vectors form a class. Classes that occur once per page on most pages, with more
 than one token, are valid; nested in each other they are the template, and what their
-elements enclose are the slots. The slot that holds the text is the article's. Vectors
+elements enclose are the slots. The slot that holds the text is the article's. Blocks of
+text are tokens too: one that stands once on each of most pages belongs to the site, and
+splits the slot it stands in. Vectors
 are compared by a 64-bit digest, so that a host may have any number of pages.
 """
 
@@ -76,6 +78,8 @@ class Page(NamedTuple):
     blocks: list[list[tuple[int, str]]]
 
 
+# A text is the site's only if at least so many different pages hold it.
+_LEAST_PAGES = 3
 _ROOT = Element("", 0, 0, 0, False, False, False)
 
 
@@ -189,30 +193,45 @@ def _own_slots(page: Page) -> set[int]:
     return {i for i, e in enumerate(page.elements) if e.path == page.elements[first].path}
 
 
-def _lines(page: Page, kept: list[bool]) -> list[tuple[int, str]]:
-    """The text of each block in the elements to keep, with the path of its first element."""
-    lines = []
-    for block in page.blocks:
-        pieces = [(place, text) for place, text in block if kept[place]]
-        text = " ".join("".join(text for _, text in pieces).split())
-        if text:
-            lines.append((page.elements[pieces[0][0]].path, text))
-    return lines
+def _join(pieces: list[tuple[int, str]]) -> str:
+    return " ".join("".join(text for _, text in pieces).split())
+
+
+def _text_token(page: Page, block: list[tuple[int, str]]) -> int:
+    """The token of a block: a hash of its path and text."""
+    return xxhash.xxh64_intdigest(f"{page.elements[block[0][0]].path}:{_join(block)}") >> 1
+
 
+def _blocks_in(page: Page, slots: set[int]) -> list[tuple[list[tuple[int, str]], str]]:
+    """The blocks with text in one of the elements at ``slots``, each with that text."""
+    kept = _within(page, slots)
+    found = ((block, _join([piece for piece in block if kept[piece[0]]])) for block in page.blocks)
+    return [(block, text) for block, text in found if text]
 
-def article(page: Page, slot: int | None) -> str:
-    """The blocks in ``slot``, one per line."""
+
+def article(page: Page, slot: int | None, repeated: frozenset[int] = frozenset()) -> str:
+    """The blocks in ``slot``, one per line, without those whose token is in ``repeated``."""
     slots = {i for i, e in enumerate(page.elements) if e.path == slot}
-    lines = _lines(page, _within(page, slots)) if slots else []
-    return "\n".join(text for _, text in lines or _lines(page, _within(page, _own_slots(page))))
+    found = (_blocks_in(page, slots) if slots else []) or _blocks_in(page, _own_slots(page))
+    return "\n".join(text for block, text in found if not repeated or _text_token(page, block) not in repeated)
 
 
 def templates(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html", most: float = 0.5) -> DataFrame:
-    """The article's slot of each host: ``host`` and ``slot``, the hash of an element's path.
+    """The article's slot of each host: ``host`` and ``slot``, the hash of an element's path, and
+    ``repeated``, the tokens of the texts that the site repeats on its pages.
 
     A host whose pages share no template has no row.
     """
 
+    def rows(seen: dict[tuple[str, int], list[int]]) -> pa.RecordBatch:
+        names, paths = [*zip(*seen)] or [(), ()]
+        numbers = [paths, *([*zip(*seen.values())] or [()] * 8)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(names, pa.string()), *(pa.array(c, pa.int64()) for c in numbers)],
+            ["host", "path", "pages", "n", "chars", "whole", "vector", "depth", "article", "variety"],
+        )
+
+    # Texts have depth -1. ``variety`` has a bit for each different page, in 63 places, so that copies of a page count once.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[tuple[str, int], list[int]] = {}
@@ -225,32 +244,40 @@ def templates(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
                         row[0] += 1
                         row[1] += size
                         row[2] += whole
+                digest = xxhash.xxh64()
+                for block in page.blocks:
+                    if _join(block):
+                        token = _text_token(page, block)
+                        digest.update(token.to_bytes(8))
+                        counts.setdefault(token, [0, 0, 0, -1, False])[0] += 1
                 for path, (n, size, whole, depth, marked) in counts.items():
-                    row = seen.setdefault((name, path), [0, 0, 0, 0, 0, depth, int(marked)])
+                    row = seen.setdefault((name, path), [0, 0, 0, 0, 0, depth, int(marked), 0])
                     row[0] += 1
                     row[1] += n
                     row[2] += size
                     row[3] += whole
                     row[4] ^= xxhash.xxh64_intdigest(f"{key}:{n}") >> 1
-            names, paths = [*zip(*seen)] or [(), ()]
-            numbers = [paths, *([*zip(*seen.values())] or [()] * 7)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), *(pa.array(c, pa.int64()) for c in numbers)],
-                ["host", "path", "pages", "n", "chars", "whole", "vector", "depth", "article"],
-            )
+                    row[7] |= 1 << digest.intdigest() % 63
+                if len(seen) >= 50_000:
+                    yield rows(seen)
+                    seen = {}
+            yield rows(seen)
 
     read = pages.select(
         host(F.col(url_column)).alias("host"), F.col(id_column).cast("string").alias("page"), F.col(html_column).alias("html")
     )
     tokens = (
-        read.mapInArrow(run, "host string, path long, pages long, n long, chars long, whole long, vector long, depth long, article long")
+        read.mapInArrow(run, "host string, path long, pages long, n long, chars long, whole long, vector long, depth long, article long, variety long")
         .groupBy("host", "path")
         .agg(
             *[F.sum(c).alias(c) for c in ("pages", "n", "chars", "whole")], F.bit_xor("vector").alias("vector"),
-            *[F.max(c).alias(c) for c in ("depth", "article")],
+            *[F.max(c).alias(c) for c in ("depth", "article")], F.bit_count(F.bit_or("variety")).alias("variety"),
         )
+        .where((F.col("depth") >= 0) | ((F.col("n") == F.col("pages")) & (F.col("variety") >= _LEAST_PAGES)))
+        .checkpoint()
     )
-    classes = tokens.groupBy("host", "vector").agg(
+    elements = tokens.where("depth >= 0")
+    classes = elements.groupBy("host", "vector").agg(
         F.max("pages").alias("pages"), F.max("n").alias("n"), F.collect_list(F.struct("path", "chars", "whole", "depth", "article")).alias("tokens")
     )
     sizes = classes.groupBy("host").agg(
@@ -271,7 +298,13 @@ def templates(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     is_article = F.col("article") == 1
     rank = F.struct(is_article, F.when(is_article, -F.col("depth")).otherwise(F.col("depth")), F.col("chars"), F.col("path"))
     slots = valid.where((F.col("chars") > 0) & (is_article | (F.col("chars") >= 0.8 * F.col("text"))))
-    return slots.groupBy("host").agg(F.max_by("path", rank).alias("slot"))
+    common = elements.groupBy("host").agg(F.max("pages").alias("all"), F.max("variety").alias("different"))
+    repeated = (
+        tokens.where("depth < 0").join(common, "host")
+        .where((F.col("pages") >= most * F.col("all")) & (F.col("variety") >= most * F.col("different")))
+        .groupBy("host").agg(F.collect_list("path").alias("repeated"))
+    )
+    return slots.groupBy("host").agg(F.max_by("path", rank).alias("slot")).join(repeated, "host", "left")
 
 
 def extract(
@@ -280,7 +313,7 @@ def extract(
     """``page_id``, ``url`` and ``text`` of every page, one row per row.
 
     The text is the article's, without navigation, headers, footers, sidebars, notices,
-    adverts, forms and comments. White space within a block becomes one space, and
+    adverts, forms and comments, and without texts that the site repeats on most pages. White space within a block becomes one space, and
     blocks are joined by ``\\n``. NULL, empty and text-free pages have an empty text.
     Pages without a host share one template. Up to ``few_hosts`` templates are sent to
     all tasks; more are joined by host. Other columns of ``pages`` are ignored.
@@ -288,12 +321,13 @@ def extract(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [article(parse(html or ""), slot) for html, slot in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            columns = [batch.column(i).to_pylist() for i in (2, 3, 4)]
+            texts = [article(parse(html or ""), slot, frozenset(repeated or ())) for html, slot, repeated in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     slots = templates(pages, id_column, url_column, html_column).checkpoint()
     if slots.count() <= few_hosts:
         slots = F.broadcast(slots)
-    known = rows.join(slots, host(F.col("url")) == F.col("host"), "left").select("page_id", "url", "html", "slot")
+    known = rows.join(slots, host(F.col("url")) == F.col("host"), "left").select("page_id", "url", "html", "slot", "repeated")
     return known.mapInArrow(run, f"page_id {pages.schema[id_column].dataType.simpleString()}, url string, text string")

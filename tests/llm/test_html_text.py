@@ -67,3 +67,11 @@ def test_names_never_drop_the_article(spark):
     ]
     rows = [(10 * k + i, f"http://{k}.org/{i}", layout.format(f"Text {i} of site {k}"), "", "") for k, layout in enumerate(layouts) for i in range(5)]
     assert texts(spark, rows) == {10 * k + i: f"Text {i} of site {k}" for k in range(len(layouts)) for i in range(5)}
+
+
+def test_texts_repeated_by_the_site_are_left_out(spark):
+    # Pages of two sites, made up for this test; the second one is a page stored many times.
+    notice = "<div class=box><p>Read us every day!</div>"
+    rows = [(i, "http://a.org/", page(f"T{i}", f"<p>Text {i}{notice if i % 4 else ''}<p>More {i}"), "", "") for i in range(12)]
+    rows += [(20 + i, "http://b.org/", page("Same", "<p>A text that was copied many times"), "", "") for i in range(9)]
+    assert texts(spark, rows) == {i: f"T{i}\nText {i}\nMore {i}" for i in range(12)} | {20 + i: "Same\nA text that was copied many times" for i in range(9)}

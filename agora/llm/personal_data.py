@@ -1,8 +1,8 @@
 """Find personal data in texts, and learn from its surroundings where more of it hides.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their
-form. These are the seeds: the two words before a seed are a lexical pattern. Words
-that look like identifiers and follow the same patterns are candidates. Patterns
+form. These are the seeds: the two words before a seed are a lexical pattern. Words and
+groups of digits that look like identifiers or addresses and follow the same patterns are candidates. Patterns
 and identifiers form a graph, in which a pattern is as trustworthy as what follows
 it and an identifier as its patterns; a few rounds of scoring settle both.
 Candidates after a trusted pattern are reported as the kind that the pattern
@@ -22,8 +22,17 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    # At least five letters, digits, _ or -, at least one of them a digit.
-    "candidate": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{5,}+",
+    "candidate": "|".join((
+        # Addresses, also written out: name@host, name [at] host [dot] org, name at host dot org.
+        r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:(?:@|\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9-]++"
+        r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?|\x20dot\x20)[A-Za-z0-9-]++)*+|\x20at\x20[A-Za-z0-9-]++(?:\x20dot\x20[A-Za-z0-9-]++)++)",
+        # Groups of digits, five digits at least, joined by a space, dot, hyphen or brackets.
+        r"(?<![A-Za-z0-9_-])(?=\(?[0-9](?:[\x20.()-]{0,2}[0-9]){4})\(?[0-9](?:(?:[\x20.-]?\(|\)[\x20.-]?|[\x20.-])?[0-9])++(?![A-Za-z0-9_])",
+        # At least five letters, digits, _ or -, at least one of them a digit.
+        r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{5,}+",
+        # Names without digits, such as first.last.
+        r"(?<![A-Za-z0-9._-])(?=[A-Za-z._]{5})[A-Za-z]++(?:[._][A-Za-z]++)++",
+    )),
 }
 
 _SPAN = "struct<start:int,end:int,value:string,before:string>"

@@ -50,6 +50,20 @@ def test_patterns_discover_hidden_identifiers(spark):
     assert all(r.n_phone == 1 for r in got if r.doc_id is not None and r.doc_id < 20)
 
 
+def test_patterns_discover_numbers_in_groups_and_written_addresses(spark):
+    # Phone numbers and addresses made up for the test.
+    rows = [(i, f"Please call me at +1 555 010 {1000 + i} today. Better write mail to user{i}@example.org soon.") for i in range(20)]
+    hidden = ["555 010 8888", "(555) 010-8888", "555.010.8888", "5550108888"]
+    written = ["jane@intranet", "jane [at] example [dot] org", "jane at example dot org", "jane.doe"]
+    rows += [(100 + i, f"So call me at {x}. Thanks") for i, x in enumerate(hidden)]
+    rows += [(200 + i, f"Or write mail to {x}, thanks") for i, x in enumerate(written)]
+    rows += [(300, "1 " * 30_000), (301, "a." * 30_000), (302, "a at b dot " * 5000), (303, "(" * 50_000)]
+    got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = {100 + i: f"phone:14:{14 + len(x)}" for i, x in enumerate(hidden)}
+    expected |= {200 + i: f"email:17:{17 + len(x)}" for i, x in enumerate(written)}
+    assert {r.doc_id: r.spans for r in got if r.n_learned} == expected
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(docs).count() == 0

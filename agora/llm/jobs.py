@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import byte_pairs, decontaminate, exact_dedup, html_text, language, personal_data, repeated_lines, simhash, token_counts, urls
+from agora.llm import (
+    byte_pairs,
+    decontaminate,
+    exact_dedup,
+    html_text,
+    language,
+    personal_data,
+    repeated_lines,
+    resampling,
+    simhash,
+    token_counts,
+    urls,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -127,3 +139,9 @@ def document_token_ids(spark: SparkSession, root: str, tokenizers: str | None =
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"),
     )
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document looks like the benchmark texts, and the tenth of them drawn by that."""
+    scored = resampling.importance(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return resampling.resample(spark, scored).select("doc_id", "n_features", "weight", "score", "rank", "n_words")

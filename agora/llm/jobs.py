@@ -21,6 +21,7 @@ from agora.llm import (
     repeated_lines,
     resampling,
     simhash,
+    source_audit,
     token_counts,
     urls,
 )
@@ -145,3 +146,8 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much each document looks like the benchmark texts, and the tenth of them drawn by that."""
     scored = resampling.importance(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
     return resampling.resample(spark, scored).select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and what sets each apart."""
+    return source_audit.divergence(_table(spark, root, "documents"))

@@ -17,6 +17,7 @@ from agora.llm import (
     exact_dedup,
     html_text,
     language,
+    neighbours,
     personal_data,
     repeated_lines,
     resampling,
@@ -151,3 +152,8 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far the sources of each language are apart in their words, and what sets each apart."""
     return source_audit.divergence(_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str, every: int = 20, k: int = 20) -> DataFrame:
+    """The nearest neighbours, among all vectors, of those whose id is divisible by ``every``."""
+    return neighbours.nearest(spark, _table(spark, root, "embeddings"), F.col("vec_id") % every == 0, k)

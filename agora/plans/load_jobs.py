@@ -98,7 +98,9 @@ def plan_batch(
     ``["event_time", "event_seq"]``; numbering starts above the largest id of
     ``id_tables`` and of the ledger. With ``link_new_entities`` a successful
     create_topic or write_message links to its own new id, which becomes the
-    new topic or message id. Actors must be stored accounts: accounts that the feed
+    new topic or message id, and a successful registration without an account gets a
+    new one, numbered above every account that any table names, deleted ones
+    included. Actors must be stored accounts: accounts that the feed
     itself creates don't count, so the result doesn't depend on how it is cut.
     """
     fresh = raw.distinct().join(ledger.select("event_seq"), "event_seq", "left_anti")
@@ -113,16 +115,19 @@ def plan_batch(
         .when(ok & F.col("action").isin("create_topic", "write_message"), F.col("id"))
         .otherwise(F.col("entity_id"))
     )
-    registering = ok & (F.col("action") == "registration") & F.col("user_id").isNull()
+    rows = rows.withColumn("time", FD.whole_second("event_time")).withColumn("batch", F.lit(batch))
     if link_new_entities:
-        rows = rows.withColumn("entity_id", entity_id)
-    rows = rows.withColumn("time", FD.whole_second("event_time"))
-    user_start = _max_of([tables["users"].select("id"), ledger.select("new_user_id")]) + F.lit(1)
-    newcomers = FD.assign_ids(
-        rows.where(registering).select("event_seq", *order[:1], *[c for c in order[1:] if c != "event_seq"]),
-        order, user_start, order[0], out="new_user_id",
-    ).select("event_seq", "new_user_id")
-    rows = rows.join(newcomers, "event_seq", "left").withColumn("batch", F.lit(batch))
+        registering = ok & (F.col("action") == "registration") & F.col("user_id").isNull()
+        accounts = [tables["users"].select("id"), ledger.select("new_user_id")]
+        accounts += [tables[name].select("user_id") for name in ("logs", "topics", "messages")]
+        newcomers = FD.assign_ids(
+            rows.where(registering).select("event_seq", *[c for c in order if c != "event_seq"]),
+            order, _max_of(accounts) + F.lit(1), order[0], out="new_user_id",
+        ).select("event_seq", "new_user_id")
+        rows = rows.withColumn("entity_id", entity_id).join(newcomers, "event_seq", "left")
+        rows = rows.withColumn("user_id", F.coalesce("user_id", "new_user_id"))
+    else:
+        rows = rows.withColumn("new_user_id", F.lit(None).cast("long"))
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
 
 

@@ -152,3 +152,31 @@ def test_batches_report_their_own_rows_and_quarantine_keeps_the_feed_row(spark,
     assert {r["batch"]: (r["rows_appended"], r["successful_registrations"]) for r in reports} == {"b1": (1, 1), "b2": (1, 0)}
     (rejected,) = spark.read.parquet(table_path(target, L.QUARANTINE)).collect()
     assert (rejected["event_seq"], rejected["entity"], rejected["reason"], rejected["name"]) == (3, "planet", "unknown_entity", "new 3")
+
+
+def test_new_accounts_by_hand(spark, tmp_path):
+    """Made-up feed: a registration gets an account above all that any table names, and its log row carries it."""
+    from agora import schema as S
+    from agora.sources.tables import create_tables, append_rows
+
+    root, noon = str(tmp_path / "forum"), dt.datetime(2025, 5, 1, 12)
+    create_tables(spark, root)
+    stored = {
+        "users": [(3, "Ann")],
+        "logs": [(10, 41, 2, None, None, 1, noon)],
+        "topics": [(5, 7, "Deleted owner", noon)],
+        "messages": [(6, 40, 5, "Deleted author", noon)],
+    }
+    for name, rows in stored.items():
+        append_rows(spark.createDataFrame(rows, S.SCHEMAS[name]), root, name)
+    feed = [(1, "registration", "success", None), (2, "registration", "error", None), (3, "registration", "success", 3),
+            (4, "registration", "success", None), (5, "login", "success", 41)]
+    raw = spark.createDataFrame([
+        (seq, "10.0.0.1", user, action, status, None, None, None, f"name {seq}", None, None, noon, noon)
+        for seq, action, status, user in feed
+    ], S.SCHEMAS["raw_events"])
+    got = L.load_event_batch(spark, root, target=str(tmp_path / "t"), raw=raw)
+    assert {r.event_seq: (r.id, r.user_id) for r in got.collect()} == {1: (11, 42), 2: (12, None), 3: (13, 3), 4: (14, 43)}
+    target = str(tmp_path / "t")
+    assert {tuple(r) for r in read_table(spark, target, "users").collect()} == {(42, "name 1"), (43, "name 4")}
+    assert {r.id: r.user_id for r in read_table(spark, target, "logs").collect()} == {11: 42, 12: None, 13: 3, 14: 43}

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agora.operators import accounts as AC
+from agora.operators import churn
+from agora.operators.logs import ntz_literal
 from agora.session import output_path
 from agora.sources.tables import read_table, read_tables
 
@@ -27,6 +32,20 @@ def export_account_data(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(target)
 
 
+CHURN_CUTOFF = dt.datetime(2025, 4, 17)
+
+
+def churn_risk(spark: SparkSession, root: str, cutoff: dt.datetime = CHURN_CUTOFF) -> DataFrame:
+    """How likely each account seen before ``cutoff`` was to stop there, and whether it did.
+
+    The risk is learned and worked out from the log before the cutoff only.
+    """
+    tables = read_tables(spark, root, "logs", "action_type", "status_type")
+    risks = churn.churn_risk(churn.days_before(tables["logs"], tables["action_type"], tables["status_type"], cutoff))
+    later = tables["logs"].where(F.col("time") >= ntz_literal(cutoff)).select("user_id", F.lit(True).alias("back")).distinct()
+    return risks.join(later, "user_id", "left").select("user_id", "risk", F.col("back").isNull().alias("churned"))
+
+
 SPAM_CANDIDATES_SQL = """
 WITH posts AS (
     SELECT user_id, octet_length(encode(content)) > 65535 AS is_long,

@@ -5,8 +5,9 @@ every token has an occurrence vector: how often it occurs on each page. Tokens w
 equal vectors form a class. Classes that occur once per page on most pages, with more
 than one token, are valid; nested in each other they are the template, and what their
 elements enclose are the slots. The slot that holds the text is the article's. Blocks of
-text are tokens too: one that stands once on each of most pages belongs to the site, and
-splits the slot it stands in. Vectors
+text are tokens too: one that stands once on each of most pages, beside texts that differ from
+page to page, belongs to the site and splits the slot it stands in. Where the texts around it are the
+same as well, the pages are versions of one article, and it stays. Vectors
 are compared by a 64-bit digest, so that a host may have any number of pages.
 """
 
@@ -39,7 +40,7 @@ INLINE = frozenset(
     "time tt u var wbr".split()
 )
 # Elements that never hold an article's text, and whole names in class, id or role that mark
-# what isn't part of an article unless they enclose it.
+# what isn't part of an article unless they enclose it. A header within an article is its heading.
 APART_TAGS = frozenset(
     "nav header footer aside script style noscript template head iframe object svg button select textarea dialog menu".split()
 )
@@ -59,7 +60,8 @@ class Element(NamedTuple):
     """An element: its tag, a hash of its path, its parent's place on the page, and its depth.
 
     ``article`` says whether it is marked as an article, ``silent`` whether its text is
-    never an article's, and ``apart`` whether its name marks it as apart from the article.
+    never an article's, ``apart`` whether its name marks it as apart from the article, and
+    ``inside`` whether it is or lies in an element marked as an article.
     """
 
     tag: str
@@ -69,6 +71,7 @@ class Element(NamedTuple):
     article: bool
     silent: bool
     apart: bool
+    inside: bool
 
 
 class Page(NamedTuple):
@@ -80,16 +83,17 @@ class Page(NamedTuple):
 
 # A text is the site's only if at least so many different pages hold it.
 _LEAST_PAGES = 3
-_ROOT = Element("", 0, 0, 0, False, False, False)
+_ROOT = Element("", 0, 0, 0, False, False, False, False)
 
 
 @lru_cache(maxsize=1 << 14)
-def _read(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
-    """An element's label, and whether it is marked as an article, silent and apart."""
+def _read(tag: str, attributes: str, inside: bool) -> tuple[str, bool, bool, bool]:
+    """An element's label, and whether it is marked as an article, silent and apart; ``inside`` an article or not."""
     named = {k.lower(): v.lower().strip("\"'").split() for k, v in _ATTRIBUTE.findall(attributes)}
     names = {v for k in ("class", "id", "role") for v in named.get(k, ())}
-    silent = tag in APART_TAGS or "hidden" in named
-    apart = tag == "form" or (tag not in ("html", "body") and not names.isdisjoint(APART_NAMES))
+    heading = {"header"} if inside else set()
+    silent = tag in APART_TAGS - heading or "hidden" in named
+    apart = tag == "form" or (tag not in ("html", "body") and not names.isdisjoint(APART_NAMES - heading))
     article = tag in ARTICLE_TAGS or not ARTICLE_NAMES.isdisjoint(named.get("role", []) + named.get("itemprop", []))
     label = ".".join([tag, *sorted(w for v in named.get("class", ()) for w in _WORD.findall(v))])
     return label + "*" * article, article, silent, apart
@@ -97,9 +101,9 @@ def _read(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
 
 def _open(parent: Element, place: int, tag: str, attributes: str) -> Element:
     # Long attributes, such as embedded images, aren't worth remembering.
-    label, article, silent, apart = (_read if len(attributes) < 300 else _read.__wrapped__)(tag, attributes)
+    label, article, silent, apart = (_read if len(attributes) < 300 else _read.__wrapped__)(tag, attributes, parent.inside)
     path = xxhash.xxh64_intdigest(f"{parent.path}/{label}") >> 1
-    return Element(tag, path, place, parent.depth + 1, article, parent.silent or silent, apart)
+    return Element(tag, path, place, parent.depth + 1, article, parent.silent or silent, apart, parent.inside or article)
 
 
 def parse(html: str) -> Page:
@@ -209,16 +213,20 @@ def _blocks_in(page: Page, slots: set[int]) -> list[tuple[list[tuple[int, str]],
     return [(block, text) for block, text in found if text]
 
 
+def _article_blocks(page: Page, slot: int | None) -> list[tuple[list[tuple[int, str]], str]]:
+    """The blocks in ``slot``, or in the page's own article if it has no such slot or nothing in it."""
+    slots = {i for i, e in enumerate(page.elements) if e.path == slot}
+    return (_blocks_in(page, slots) if slots else []) or _blocks_in(page, _own_slots(page))
+
+
 def article(page: Page, slot: int | None, repeated: frozenset[int] = frozenset()) -> str:
     """The blocks in ``slot``, one per line, without those whose token is in ``repeated``."""
-    slots = {i for i, e in enumerate(page.elements) if e.path == slot}
-    found = (_blocks_in(page, slots) if slots else []) or _blocks_in(page, _own_slots(page))
-    return "\n".join(text for block, text in found if not repeated or _text_token(page, block) not in repeated)
+    return "\n".join(text for block, text in _article_blocks(page, slot) if not repeated or _text_token(page, block) not in repeated)
 
 
 def templates(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html", most: float = 0.5) -> DataFrame:
     """The article's slot of each host: ``host`` and ``slot``, the hash of an element's path, and
-    ``repeated``, the tokens of the texts that the site repeats on its pages.
+    ``repeated``, the tokens of texts that most of its pages hold (see :func:`site_texts`).
 
     A host whose pages share no template has no row.
     """
@@ -307,6 +315,39 @@ def templates(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     return slots.groupBy("host").agg(F.max_by("path", rank).alias("slot")).join(repeated, "host", "left")
 
 
+def site_texts(known: DataFrame) -> DataFrame:
+    """``host`` and ``repeated``: of the texts that most pages of a host hold, those that belong to the site.
+
+    ``known`` has ``host``, ``html``, ``slot`` and ``repeated``. A text is the site's if, on three pages and a quarter of
+    those that hold it, at least half of the other blocks in the slot are the page's own. Versions of one
+    article have little of their own, so their common text stays.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: dict[tuple[str, int], list[int]] = {}
+            for name, html, slot, repeated in zip(*(c.to_pylist() for c in batch.columns)):
+                page, common = parse(html or ""), set(repeated)
+                tokens = [_text_token(page, block) for block, _ in _article_blocks(page, slot)]
+                own = sum(token not in common for token in tokens)
+                for token in common.intersection(tokens):
+                    row = seen.setdefault((name, token), [0, 0])
+                    row[0] += 1
+                    row[1] += own > 0 and 2 * own >= len(tokens) - 1
+            names, tokens = [*zip(*seen)] or [(), ()]
+            pages, among_own = [*zip(*seen.values())] or [(), ()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), *(pa.array(c, pa.int64()) for c in (tokens, pages, among_own))],
+                ["host", "path", "pages", "among_own"],
+            )
+
+    counted = known.where(F.size("repeated") > 0).select("host", "html", "slot", "repeated")
+    counted = counted.mapInArrow(run, "host string, path long, pages long, among_own long")
+    sums = counted.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.sum("among_own").alias("among_own"))
+    belongs = (F.col("among_own") >= _LEAST_PAGES) & (4 * F.col("among_own") >= F.col("pages"))
+    return sums.where(belongs).groupBy("host").agg(F.collect_list("path").alias("repeated"))
+
+
 def extract(
     pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html", few_hosts: int = 100_000
 ) -> DataFrame:
@@ -315,8 +356,8 @@ def extract(
     The text is the article's, without navigation, headers, footers, sidebars, notices,
     adverts, forms and comments, and without texts that the site repeats on most pages. White space within a block becomes one space, and
     blocks are joined by ``\\n``. NULL, empty and text-free pages have an empty text.
-    Pages without a host share one template. Up to ``few_hosts`` templates are sent to
-    all tasks; more are joined by host. Other columns of ``pages`` are ignored.
+    Pages without a host share one template. Templates are sent to all tasks if they and
+    their repeated texts are at most ``few_hosts`` in all; more are joined by host. Other columns of ``pages`` are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -326,8 +367,12 @@ def extract(
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
+
+    def with_template(found: DataFrame) -> DataFrame:
+        size = found.agg(F.sum(1 + F.coalesce(F.array_size("repeated"), F.lit(0)))).first()[0] or 0
+        return rows.join(F.broadcast(found) if size <= few_hosts else found, host(F.col("url")) == F.col("host"), "left")
+
     slots = templates(pages, id_column, url_column, html_column).checkpoint()
-    if slots.count() <= few_hosts:
-        slots = F.broadcast(slots)
-    known = rows.join(slots, host(F.col("url")) == F.col("host"), "left").select("page_id", "url", "html", "slot", "repeated")
-    return known.mapInArrow(run, f"page_id {pages.schema[id_column].dataType.simpleString()}, url string, text string")
+    belonging = site_texts(with_template(slots))
+    slots = slots.drop("repeated").join(belonging, "host", "left").checkpoint()
+    return with_template(slots).select("page_id", "url", "html", "slot", "repeated").mapInArrow(run, f"page_id {pages.schema[id_column].dataType.simpleString()}, url string, text string")

@@ -1,3 +1,5 @@
+import random
+
 from agora.llm import html_text
 
 
@@ -75,3 +77,39 @@ def test_texts_repeated_by_the_site_are_left_out(spark):
     rows = [(i, "http://a.org/", page(f"T{i}", f"<p>Text {i}{notice if i % 4 else ''}<p>More {i}"), "", "") for i in range(12)]
     rows += [(20 + i, "http://b.org/", page("Same", "<p>A text that was copied many times"), "", "") for i in range(9)]
     assert texts(spark, rows) == {i: f"T{i}\nText {i}\nMore {i}" for i in range(12)} | {20 + i: "Same\nA text that was copied many times" for i in range(9)}
+
+
+def test_versions_of_one_article_keep_their_text(spark):
+    # One made-up story on five pages of a site, each with another line about its last change, beside a notice.
+    story = "".join(f"<p>Paragraph {k} of the same long story." for k in range(4))
+    rows = [(i, "http://a.org/", page("Story", f"<p>Updated at {i} o'clock{story}"), "", "") for i in range(5)]
+    body = "\n".join(f"Paragraph {k} of the same long story." for k in range(4))
+    assert texts(spark, rows) == {i: f"Story\nUpdated at {i} o'clock\n{body}" for i in range(5)}
+
+
+def test_heading_of_an_article_stays(spark):
+    article = ("<header><h1>Site</h1></header><article><header><h1>Headline {0}</h1><p>Lead {0}</header><div class=header>Place {0}</div>"
+               "<p>Text {0}<footer>Tags</footer></article>")
+    rows = [(i, "http://a.org/", article.format(i), "", "") for i in range(6)] + [(6, "", article.format(6), "", "")]
+    assert texts(spark, rows) == {i: f"Headline {i}\nLead {i}\nPlace {i}\nText {i}" for i in range(7)}
+
+
+def test_generated_sites(spark):
+    """Sites built from random templates and stories, some published in several versions: exactly the stories come out."""
+    draw = random.Random(5)
+    sentence = lambda: " ".join(draw.choice("plan join table sort merge scan hash tree node page".split()) + str(draw.randrange(99)) for _ in range(9))
+    rows, expected = [], {}
+    for site in range(6):
+        tag = draw.choice(["article", "div class=text", "section id=story"])
+        menu, notice, depth = f"<div class=menu>{sentence()}</div>", f"<p>{sentence()}</p>", draw.randint(0, 9)
+        shared = [sentence() for _ in range(6)]
+        for _ in range(20):
+            # On the last two sites most pages are versions of one story.
+            story = [sentence() for _ in range(draw.randint(3, 8))]
+            if site >= 4 and draw.random() < 0.7:
+                story = [sentence(), *shared]
+            lines = "".join(f"<p>{line}</p>" for line in story)
+            html = f"<body>{menu}{'<div>' * depth}<{tag}>{lines}{notice if site < 4 else ''}</{tag.split()[0]}>{'</div>' * depth}<footer>{sentence()}</footer>"
+            expected[len(rows)] = "\n".join(story)
+            rows.append((len(rows), f"https://site{site}.org/{len(rows)}", html, "", ""))
+    assert texts(spark, rows) == expected

@@ -116,10 +116,10 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    """Where each document holds e-mail and IP addresses, card and phone numbers, and secret keys."""
     found = personal_data.find_personal_data(_table(spark, root, "documents"))
     digest = F.sha2(F.col("formal").cast("binary"), 256).alias("base_sha256")
-    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", digest, "spans", "n_learned")
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", digest, "spans", "n_secret", "n_learned", "n_found")
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:

@@ -67,3 +67,42 @@ def test_patterns_discover_numbers_in_groups_and_written_addresses(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(docs).count() == 0
+
+
+def test_trusted_identifiers_teach_new_patterns(spark):
+    """Made-up numbers: some without a telling form follow "call me at", and the same ones stand after another label."""
+    rows = [(i, f"Please call me at +1 555 010 {1000 + i} today.") for i in range(20)]
+    rows += [(100 + i, f"So call me at 555010{2000 + i}.") for i in range(5)]
+    rows += [(200 + i, f"Name: Ann\nMobile: 555010{2000 + i}\nOrder: 8{i}") for i in range(5)]
+    rows += [(300 + i, f"Name: Bob\nMobile: 555 010 {3000 + i}") for i in range(2)]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: got[i] for i in got if i >= 200} == {200 + i: "phone:18:28" for i in range(5)} | {300 + i: "phone:18:30" for i in range(2)}
+
+
+def test_share_of_hidden_identifiers_found(spark):
+    """Of numbers planted without their telling form among other numbers, at least nine in ten are found and few others."""
+    draw = random.Random(3)
+    leads = {"phone": ["call me at", "my number is", "text us on"], None: ["order code was", "it weighs about", "built in year"]}
+    rows, planted = [], set()
+    for i in range(600):
+        kind = draw.choice([*leads])
+        number = f"555010{draw.randrange(1000, 9999)}"
+        text = f"{'word ' * draw.randrange(5)}So {draw.choice(leads[kind])} {'+1 ' if kind and draw.random() < 0.6 else ''}{number} then."
+        planted |= {i} if kind and "+" not in text else set()
+        rows.append((i, text))
+    found = {r.doc_id for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.n_learned}
+    assert len(planted) > 80 and len(found & planted) >= 0.9 * len(planted) and len(found - planted) <= 0.05 * len(found)
+
+
+def test_long_logs(spark):
+    # A made-up log file with an address and a few numbers on each of its lines.
+    log = "\n".join(f"2025-03-01 10:{i % 60:02} GET /page{i} from 10.0.{i % 250}.7 took {i}123ms" for i in range(20_000))
+    row, = personal_data.find_personal_data(spark.createDataFrame([(1, log)], "doc_id long, text string")).collect()
+    assert row.n_ip == 20_000 and row.formal == plain(log)
+
+
+def test_secret_keys(spark):
+    # Keys made up for the test.
+    texts = ['token = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff"', "1" * 40, "abcdef" * 6, "24be64439e3e", None]
+    got = personal_data.find_personal_data(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_secret, r.n_found, r.spans, r.formal) for r in got} == {0: (1, 1, "secret:9:49", "")} | {i: (0, 0, "", "") for i in range(1, 5)}

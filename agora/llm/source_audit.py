@@ -74,7 +74,8 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def term_counts(docs: DataFrame, min_docs: int = 30) -> DataFrame:
     """``lang``, ``term`` and ``uses``, an array of (source, n), for every term in ``min_docs`` documents of the language."""
     texts = distinct_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    sums = texts.mapInArrow(_sums, "lang string, source string, term binary, n long, documents long")
+    # One shuffle serves both sums; tasks have added up their texts, so that even the commonest term has few rows.
+    sums = texts.mapInArrow(_sums, "lang string, source string, term binary, n long, documents long").repartition("lang", "term")
     by_source = sums.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     by_term = by_source.groupBy("lang", "term").agg(
         F.collect_list(F.struct("source", "n")).alias("uses"), F.sum("documents").alias("documents")

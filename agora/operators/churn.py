@@ -1,6 +1,6 @@
-"""Which accounts are about to stop using the forum.
+"""How long accounts stay with the forum, and which are about to leave it.
 
-The log up to a cutoff is reduced to one row per account and day before the cutoff. An earlier
+To tell who will leave, the log up to a cutoff is reduced to one row per account and day before the cutoff. An earlier
 cutoff turns the same rows into examples whose outcome is already known, from which a
 logistic regression learns what the last days of accounts look like that then fell silent.
 """
@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.functions.columns import day_of, week_of
 from agora.operators.logs import ntz_literal, succeeded, unique_events, with_labels
 
 FEATURES = ["days_silent", "days_known", "recent_days", "active_days", "share_active", "events", "recent_events", "posts", "logouts"]
@@ -74,3 +75,26 @@ def churn_risk(days: DataFrame, horizon: int = 14, cutoffs: int = 3) -> DataFram
         return now.select("user_id", F.least(silent, F.lit(1.0)).alias("risk"))
     model = LogisticRegression(regParam=0.01).fit(learned)
     return model.transform(assembler.transform(now)).select("user_id", vector_to_array("probability")[1].alias("risk"))
+
+
+def survival(logs: DataFrame, action_type: DataFrame, status_type: DataFrame, silent_days: int = 14) -> DataFrame:
+    """Kaplan-Meier estimate of how long accounts stay, by the week of their first successful registration.
+
+    An account has left if it was last seen more than ``silent_days`` before the log's end; of the others it is
+    only known that they stayed so long, so they count as at risk up to then. One row per
+    ``cohort_week`` and ``day`` on which someone left. Its windows hold a row per day of a cohort.
+    """
+    events = with_labels(unique_events(logs, "user_id", "action_id", "status_type_id", "time"), action_type, status_type)
+    accounts = events.where("user_id IS NOT NULL").groupBy("user_id").agg(
+        F.min(F.when(succeeded("registration"), F.col("time"))).alias("joined"), F.max("time").alias("last")
+    ).where("joined IS NOT NULL")
+    gone = F.col("last") < logs.agg(F.max("time")).scalar() - F.make_dt_interval(F.lit(silent_days))
+    days = accounts.groupBy(week_of("joined").alias("cohort_week"), F.date_diff(day_of("last"), day_of("joined")).alias("day")).agg(
+        F.count(F.lit(1)).alias("accounts"), F.count_if(gone).alias("departures")
+    )
+    cohort = Window.partitionBy("cohort_week")
+    onwards = cohort.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = cohort.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = days.withColumn("at_risk", F.sum("accounts").over(onwards)).where("departures > 0")
+    stayed = F.product(1 - F.col("departures") / F.col("at_risk")).over(so_far)
+    return at_risk.select("cohort_week", "day", "at_risk", "departures", stayed.alias("survival"))

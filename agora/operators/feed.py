@@ -175,3 +175,18 @@ def anonymous_before_signup(raw: DataFrame) -> DataFrame:
         "first_anonymous_post",
         whole_seconds_between("first_anonymous_post", "registered_time").alias("lead_seconds"),
     )
+
+
+def attribute_anonymous_events(raw: DataFrame) -> DataFrame:
+    """The likely account behind each anonymous event: the one last seen before it at the same address, or else the first one after it.
+
+    Events are ordered by time and ``event_seq``, and each address is scanned in hourly parts, so that a busy one
+    is spread over many tasks. ``account_id`` and ``seen_time`` are NULL where no account was ever seen.
+    """
+    order = ["event_time", "event_seq"]
+    events = Q.with_chunk(unique_feed(raw, "ip", "user_id", "event_time").where("ip IS NOT NULL"), "event_time")
+    sighting = F.when(F.col("user_id").isNotNull(), F.struct("user_id", "event_time"))
+    first = events.where("user_id IS NOT NULL").groupBy("ip").agg(F.min_by(F.struct("user_id", "event_time"), F.struct(*order)).alias("first"))
+    scanned = Q.exclusive_last(events, "ip", order, sighting, "last").where("user_id IS NULL").join(first, "ip", "left")
+    seen = F.coalesce("last", "first")
+    return scanned.select("event_seq", seen["user_id"].alias("account_id"), seen["event_time"].alias("seen_time"))

@@ -50,6 +50,11 @@ def encode_labels(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def attribute_anonymous_events(spark: SparkSession, root: str) -> DataFrame:
+    """The likely account behind each anonymous feed event."""
+    return FD.attribute_anonymous_events(read_table(spark, root, "raw_events"))
+
+
 FIRST_VISITS_SQL = """
 SELECT ip, MIN(event_time) AS first_time,
        arg_min(event_seq, (event_time IS NULL, event_time, event_seq)) AS event_seq
@@ -90,3 +95,16 @@ SELECT ip, registered_time, first_anonymous_post,
        CAST((epoch_us(registered_time) - epoch_us(first_anonymous_post)) // 1000000 AS BIGINT) AS lead_seconds
 FROM g WHERE first_anonymous_post < registered_time
 """
+
+ATTRIBUTE_ANONYMOUS_EVENTS_SQL = """
+WITH feed AS (SELECT DISTINCT event_seq, ip, user_id, event_time FROM raw_events WHERE ip IS NOT NULL),
+seen AS (
+    SELECT *, COALESCE(
+        LAST_VALUE(CASE WHEN user_id IS NOT NULL THEN {'u': user_id, 't': event_time} END IGNORE NULLS)
+            OVER (PARTITION BY ip ORDER BY event_time, event_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        FIRST_VALUE(CASE WHEN user_id IS NOT NULL THEN {'u': user_id, 't': event_time} END IGNORE NULLS)
+            OVER (PARTITION BY ip ORDER BY event_time, event_seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)) AS sighting
+    FROM feed
+)
+SELECT event_seq, sighting.u AS account_id, sighting.t AS seen_time FROM seen WHERE user_id IS NULL
+"""

@@ -241,4 +241,4 @@ def _search(texts: DataFrame, shared: Broadcast, schema: StructType) -> DataFram
 def drop_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least: float = 0.8) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
     found = leaks(spark, docs, benchmark, shingle, least).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("_leak"), "left_anti")
+    return docs.join(found, docs["doc_id"] == found["_leak"], "left_anti")

@@ -63,9 +63,10 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", slices: int = 32) -> DataFrame:
     """``docs`` with one document of each text, all columns unchanged.
 
-    Documents without an id are dropped unless they are the only copies of a text.
+    Documents without an id are dropped unless they are the only copies of a text. Ids are expected
+    to be unique: rows that repeat the id and text of the document that stays all stay.
     """
     groups = copy_groups(docs, id_column, text_column, slices)
     winners = groups.select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep"))
     marked = _digest(F.coalesce(docs[text_column], F.lit("")))
-    return docs.join(winners, (marked == F.col("_digest")) & docs[id_column].eqNullSafe(F.col("_keep")), "left_semi")
+    return docs.join(winners, (marked == winners["_digest"]) & docs[id_column].eqNullSafe(winners["_keep"]), "left_semi")

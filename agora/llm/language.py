@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -114,24 +114,25 @@ def train(
     lang_column: str = "lang",
     text_column: str = "text",
     texts_per_language: int = 2000,
+    grams_per_language: int = 100_000,
     least_share: float = 0.1,
 ) -> LanguageModel:
-    """Learn every language's n-grams from about ``texts_per_language`` labelled texts each.
+    """Learn every language's ``grams_per_language`` most frequent n-grams from about ``texts_per_language`` labelled texts each.
 
     Rows without a language or text are ignored. The texts are those with the lowest
-    hashes, so the same table gives the same model. An n-gram belongs to a language
-    if at least two of its texts hold it and its frequency there is at least
+    hashes, so the same table gives the same model, and copies of a text count once. An n-gram belongs to a
+    language if at least two of its texts hold it, or one where there are ten or fewer, and its frequency there is at least
     ``least_share`` of that in any language, which keeps out stray foreign words.
     """
     labelled = docs.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull()).select(
         F.col(lang_column).alias("lang"), F.col(text_column).alias("text")
     )
-    counts = dict(labelled.groupBy("lang").count().collect())
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect())
     languages = sorted(counts, key=lambda x: (-counts[x], x))
     if not languages:
         return LanguageModel.build({})
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / counts[lang]))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,14 +149,18 @@ def train(
 
     total = chosen.groupBy("lang").count().withColumnRenamed("count", "texts")
     found = chosen.mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rates = found.join(total, "lang").select("gram", "n", F.struct((F.col("n") / F.col("texts")).alias("rate"), "lang", "n").alias("of"))
+    rates = found.join(total, "lang").select("gram", "n", F.struct((F.col("n") / F.col("texts")).alias("rate"), "lang", "n", "texts").alias("of"))
     held = rates.groupBy("gram").agg(F.max("of.rate").alias("top"), F.collect_list("of").alias("langs"))
     kept = held.select("gram", "top", F.explode("langs").alias("of")).where(
-        (F.col("of.n") >= 2) & (F.col("of.rate") >= least_share * F.col("top"))
+        (F.col("of.n") >= F.when(F.col("of.texts") > 10, 2).otherwise(1)) & (F.col("of.rate") >= least_share * F.col("top"))
     )
-    table = kept.select("of.lang", "gram").toArrow()
+    commonest = Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram")
+    ranked = kept.select("of.lang", "of.n", "gram").withColumn("rank", F.row_number().over(commonest))
+    table = ranked.where(F.col("rank") <= grams_per_language).select("lang", "gram").toArrow()
     langs, grams = np.array(table["lang"].to_pylist(), dtype=object), table["gram"].to_numpy().view(np.uint64)
-    return LanguageModel.build({lang: grams[langs == lang] for lang in languages})
+    # Four slots for every n-gram, within 2 to 128 MB for up to 64 languages.
+    bits = min(24, max(21, (4 * len(grams)).bit_length()))
+    return LanguageModel.build({lang: grams[langs == lang] for lang in languages}, bits)
 
 
 def _has_letter(text: bytes) -> bool:

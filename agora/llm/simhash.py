@@ -174,7 +174,7 @@ def near_duplicates(
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, words_per_shingle: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with one document of each component, that with the smallest id; rows without an id stay."""
+    """``docs`` with one document of each component, that with the smallest id; rows without an id stay, and so do all rows that repeat an id that stays."""
     found = near_duplicates(spark, docs, words_per_shingle=words_per_shingle, radius=radius)
     dropped = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_copy"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_copy"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_copy"], "left_anti")

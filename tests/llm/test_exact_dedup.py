@@ -46,3 +46,13 @@ def test_hot_group_is_combined_across_slices(spark):
     docs = spark.range(5000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'copy', concat('own ', id)) AS text")
     sizes = exact_dedup.copy_groups(docs).where("group_size > 1").collect()
     assert [(r.keep_id, r.group_size) for r in sizes] == [(4998, 1667)]
+
+
+def test_columns_with_any_name(spark):
+    from agora.llm import decontaminate, simhash
+
+    names = ["_digest", "_keep", "_copy", "_leak", "digest", "body", "component_id"]
+    docs = spark.createDataFrame([(i, "same words in every copy", *names) for i in range(3)], ["doc_id", "text", *names])
+    items = spark.createDataFrame([(1, "some other benchmark text of seven words")], "item_id long, text string")
+    for kept, n in ((exact_dedup.drop_copies(docs), 1), (simhash.drop_near_copies(spark, docs), 1), (decontaminate.drop_leaks(spark, docs, items), 3)):
+        assert kept.columns == docs.columns and kept.count() == n

@@ -67,3 +67,12 @@ def test_without_labels_nothing_is_known(spark):
     docs = spark.createDataFrame([(1, None, "some text")], "doc_id int, lang string, text string")
     model = language.train(spark, docs)
     assert [tuple(r) for r in language.predict(spark, docs, model).collect()] == [(1, "und", 0.0)]
+
+
+def test_one_labelled_text_teaches_a_language(spark):
+    # Invented texts; copies of the only Spanish one don't make it count more.
+    rows = [(f"the plan joins table number {i} with the others", "en") for i in range(40)] + [("el plan une las tablas con las otras", "es")] * 30
+    model = language.train(spark, spark.createDataFrame(rows, "text string, lang string"))
+    docs = spark.createDataFrame([(1, "las tablas del plan"), (2, "the other table")], "doc_id long, text string")
+    found = {r.doc_id: (r.lang_pred, r.score) for r in language.predict(spark, docs, model).collect()}
+    assert found[1][0] == "es" and found[2][0] == "en" and min(score for _, score in found.values()) >= 0.2

@@ -8,10 +8,12 @@ account or topic gathers in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.operators.logs import unique_events, with_action
+from agora.operators.logs import ntz_literal, unique_events, with_action
 
 
 def _successful(logs: DataFrame, action_type: DataFrame, status_type: DataFrame, action: str) -> DataFrame:
@@ -66,3 +68,35 @@ def materialize_messages(logs: DataFrame, payloads: DataFrame, action_type: Data
     return live.join(texts, "id", "left").select(
         F.col("entity_id").alias("id"), "user_id", "topic_id", "content", F.col("time").alias("created_time")
     )
+
+
+def forum_as_of(tables: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
+    """The topics and messages that existed at ``as_of``, deleted ones included: ``kind``, ``id`` and their values.
+
+    What the current tables no longer hold comes from the earliest successful event that names the item and the
+    values submitted with it. A topic exists until its first deletion; a message as long as its topic. Items
+    without a creation time always existed.
+    """
+    logs, lookups, payloads = tables["logs"], (tables["action_type"], tables["status_type"]), tables["payloads"]
+
+    def named(action: str) -> DataFrame:
+        return _successful(logs, *lookups, action).where(F.col("entity_id").isNotNull())
+
+    def items(name: str, action: str, values: dict[str, str]) -> DataFrame:
+        """Stored rows completed by the first event of each item; ``values`` maps columns to those of the payload."""
+        first = _earliest(named(action).select("entity_id", "time", "id", "user_id"), "entity_id")
+        submitted = payloads.select(F.col("log_id").alias("id"), *[F.col(source).alias(f"new_{column}") for column, source in values.items()])
+        logged = first.join(submitted, "id", "left").withColumnsRenamed({"user_id": "new_user_id", "time": "new_created_time"}).drop("id")
+        both = tables[name].join(logged.withColumnRenamed("entity_id", "id"), "id", "full")
+        return both.select("id", *[F.coalesce(c, f"new_{c}").alias(c) for c in ("user_id", "created_time", *values)])
+
+    deletions = named("delete_topic").groupBy(F.col("entity_id").alias("id")).agg(F.min("time").alias("deleted"))
+    moment = ntz_literal(as_of)
+    existed = F.col("created_time").isNull() | (F.col("created_time") <= moment)
+    topics = items("topics", "create_topic", {"title": "title"}).join(deletions, "id", "full")
+    topics = topics.where(existed & (F.col("deleted").isNull() | (F.col("deleted") > moment)))
+    messages = items("messages", "write_message", {"topic_id": "topic_id", "content": "content"}).where(existed)
+    messages = messages.join(topics.select(F.col("id").alias("topic_id")), "topic_id", "left_semi")
+    return topics.select(
+        F.lit("topic").alias("kind"), "id", "user_id", F.lit(None).cast("long").alias("topic_id"), F.col("title").alias("text"), "created_time"
+    ).unionByName(messages.select(F.lit("message").alias("kind"), "id", "user_id", "topic_id", F.col("content").alias("text"), "created_time"))

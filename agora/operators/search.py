@@ -112,3 +112,34 @@ def most_similar(searches: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     found = left.cogroup(right).applyInArrow(search, "search_id long, id long, similarity double")
     order = Window.partitionBy("search_id").orderBy(F.col("similarity").desc(), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("search_id", "rank", "id", "similarity")
+
+
+def postings(texts: DataFrame) -> DataFrame:
+    """A search index of ``texts`` (``id``, ``text`` and any other columns): a row per word and text.
+
+    ``times`` is how often the text has the word and ``length`` its number of words. Texts without words have one row
+    with a NULL word, so that the index knows all texts.
+    """
+    others = [c for c in texts.columns if c != "text"]
+    words = texts.select(*others, words_of("text").alias("words"))
+    every = words.select(*others, F.coalesce(F.array_size("words"), F.lit(0)).alias("length"), F.explode_outer("words").alias("word"))
+    return every.groupBy("word", *others, "length").agg(F.count(F.lit(1)).alias("times"))
+
+
+def ranked_matches(searches: DataFrame, index: DataFrame, k: int, allowed: Column | None = None) -> DataFrame:
+    """``search_id``, ``rank``, ``id`` and ``score``: the ``k`` best texts of ``index`` (see :func:`postings`) for each search.
+
+    ``searches`` has ``search_id`` and ``text``. Texts are scored by BM25 with k1 = 1.2 and b = 0.75, rounded to six
+    decimals; ties go to the smaller id. ``allowed`` is a condition on the columns of the index and ``search_id``.
+    """
+    texts = index.groupBy("id").agg(F.max("length").alias("length")).agg(F.count(F.lit(1)).alias("texts"), F.avg("length").alias("mean")).first()
+    wanted = searches.select("search_id", F.explode(F.array_distinct(words_of("text"))).alias("word"))
+    found = index.join(wanted.select("word").distinct(), "word", "left_semi")
+    known = wanted.join(found.groupBy("word").agg(F.count(F.lit(1)).alias("having")), "word")
+    rarity = F.log(1 + (texts.texts - F.col("having") + 0.5) / (F.col("having") + 0.5))
+    weight = rarity * 2.2 * F.col("times") / (F.col("times") + 0.3 + 0.9 * F.col("length") / (texts.mean or 1.0))
+    matches = found.join(known, "word")
+    matches = matches if allowed is None else matches.where(allowed)
+    scores = matches.groupBy("search_id", "id").agg(F.round(F.sum(weight), 6).alias("score"))
+    order = Window.partitionBy("search_id").orderBy(F.col("score").desc(), "id")
+    return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("search_id", "rank", "id", "score")

@@ -1,7 +1,8 @@
-"""Repairing a dirty export of the forum's tables."""
+"""Repairing a dirty export of the forum's tables, and restoring them as they once were."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from agora import schema as S
 from agora.operators import repair
+from agora.operators.rebuild import forum_as_of
 from agora.session import output_path
-from agora.sources.tables import read_table, table_path, write_table
+from agora.sources.tables import read_table, read_tables, table_path, write_table
 
 def repair_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write tables that obey every rule of the schema to ``out``, and say what became of each row.
@@ -43,3 +45,13 @@ def repair_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
     rejected = judged.where(~sound).select("*", unchanged)
     settle("logs", repair.without_lost_actors(judged.where(sound), users).select(*judged.columns, "changed").unionByName(rejected))
     return reduce(DataFrame.unionByName, outcomes)
+
+
+def restore_forum_as_of(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2025, 4, 9, 12), out: str | None = None) -> DataFrame:
+    """The forum's topics and messages as they stood at ``as_of``, also written to ``out`` as tables of their schemas."""
+    out = out or output_path(spark, "restore_forum_as_of")
+    tables = read_tables(spark, root, "topics", "messages", "logs", "payloads", "action_type", "status_type")
+    restored = forum_as_of(tables, as_of).checkpoint()
+    for kind, name, text in (("topic", "topics", "title"), ("message", "messages", "content")):
+        write_table(restored.where(F.col("kind") == kind).withColumnRenamed("text", text), out, name)
+    return restored

@@ -1,11 +1,12 @@
 """Repaired tables obey every rule; the rules are checked against a plain loop."""
+import datetime as dt
 import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
 from agora import schema as S
-from agora.plans.repair_jobs import repair_tables
+from agora.plans.repair_jobs import repair_tables, restore_forum_as_of
 from agora.sources.tables import read_table, table_path
 
 TABLES = ("users", "topics", "messages", "logs")
@@ -82,3 +83,37 @@ def test_every_broken_rule_is_named(spark, tmp_path):
         ("topics", 1): ["long_title", "missing_owner"], ("topics", 2): ["unknown_owner"],
         ("messages", 1): ["long_content", "unknown_topic", "unknown_author"],
     }
+
+
+def at_once(tables, as_of):
+    """What existed at a moment, item by item."""
+    actions, good = {r.title: r.id for r in tables["action_type"]}, {r.id for r in tables["status_type"] if r.name == "success"}
+    events = sorted({r for r in tables["logs"] if r.status_type_id in good and r.entity_id is not None}, key=lambda r: (r.time, r.id))
+    payloads, out = {r.log_id: r for r in tables["payloads"]}, {}
+    first = {a: {} for a in ("create_topic", "delete_topic", "write_message")}
+    for r in events:
+        for action, found in first.items():
+            if r.action_id == actions[action]:
+                found.setdefault(r.entity_id, r)
+    for kind, name, action, text in (("topic", "topics", "create_topic", "title"), ("message", "messages", "write_message", "content")):
+        stored = {r.id: r for r in tables[name]}
+        for i in {*stored, *first[action], *(first["delete_topic"] if kind == "topic" else ())}:
+            row, event = stored.get(i), first[action].get(i)
+            payload = payloads.get(event.id) if event else None
+            either = lambda a, b: a if a is not None else b
+            created = either(row and row.created_time, event and event.time)
+            topic = either(row and row.topic_id, payload and payload.topic_id) if kind == "message" else None
+            gone = first["delete_topic"].get(i) if kind == "topic" else None
+            if (created is None or created <= as_of) and (gone is None or gone.time > as_of) and (kind == "topic" or ("topic", topic) in out):
+                out[kind, i] = (either(row and row.user_id, event and event.user_id), topic, either(row and row[text], payload and payload[text]), created)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_restored_forum_equals_a_loop(spark, request, tmp_path, scale):
+    root, as_of = request.getfixturevalue(scale), dt.datetime(2025, 4, 9, 12)
+    tables = {name: read_table(spark, root, name).collect() for name in ("topics", "messages", "logs", "payloads", "action_type", "status_type")}
+    rows = restore_forum_as_of(spark, root, as_of, str(tmp_path)).collect()
+    found = {(r.kind, r.id): tuple(r)[2:] for r in rows}
+    assert len(found) == len(rows) and found == at_once(tables, as_of)
+    assert {r.id for r in read_table(spark, str(tmp_path), "messages").collect()} == {i for kind, i in found if kind == "message"}

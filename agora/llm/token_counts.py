@@ -34,9 +34,12 @@ _RUN = regex.compile(
 )
 _BLANK = regex.compile(r"\s*")
 
+#: Longer runs, such as encoded data and Chinese text, seldom come twice.
+LONGEST_REMEMBERED = 64
+
 
 class _Memo(dict):
-    """Values made on first use; starts anew when it holds ``most``, which bounds its memory."""
+    """Values made on first use. It starts anew when it holds ``most`` and doesn't remember long texts, which bounds its memory."""
 
     def __init__(self, make: Callable, most: int = 1_000_000) -> None:
         super().__init__()
@@ -45,7 +48,9 @@ class _Memo(dict):
     def __missing__(self, key):
         if len(self) >= self.most:
             self.clear()
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if not isinstance(key, str) or len(key) <= LONGEST_REMEMBERED:
+            self[key] = value
         return value
 
 

@@ -44,3 +44,10 @@ def test_stored_counts_answer_budget_questions(spark, library):
         assert size(text[: row.cut]) <= 20
         assert all(size(text[:n]) > 20 for n in range(row.cut + 1, min(len(text), row.cut + 300) + 1))
     assert token_counts.prefix_counts(docs.limit(0), VOCABULARY).count() == 0
+
+
+def test_long_runs_are_not_remembered(library):
+    counter, runs = token_counts.PrefixCounter(VOCABULARY), ["中文" * 40, "x" * 64, "word"]
+    for text in runs * 2:
+        assert sum(np.frombuffer(counter.steps(text), np.int8).tolist()) == len(library.encode(text, add_special_tokens=False).ids)
+    assert set(counter.runs) == set(runs[1:])

@@ -73,6 +73,11 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def run_to_file(rows: DataFrame, path: str, checkpoint: str) -> None:
+    """Append the rows of the available feed to the Parquet folder ``path``, each exactly once."""
+    _run(rows.writeStream.format("parquet").option("path", path), checkpoint)
+
+
 def run_changes(aggregated: DataFrame, out: str) -> T.StructType:
     """Run an update-mode aggregation to the end of the available feed,
     appending each micro-batch's updated rows to ``out/changes``.

@@ -13,6 +13,12 @@ import importlib
 import sys
 
 MODULES = (
+    "agora.plans.account_jobs",
+    "agora.plans.audit_jobs",
+    "agora.plans.refresh_jobs",
+    "agora.plans.repair_jobs",
+    "agora.plans.search_jobs",
+    "agora.plans.topic_jobs",
     "agora.plans.report_jobs",
     "agora.plans.rules_jobs",
     "agora.plans.activity_jobs",
@@ -21,24 +27,25 @@ MODULES = (
     "agora.plans.load_jobs",
     "agora.plans.analytics_jobs",
     "agora.plans.building_blocks",
-    "agora.streaming.feed_streams",
 )
 
 STREAM_JOBS = {
-    "streaming_daily_action_counts": "daily_action_counts",
-    "streaming_hourly_visitors": "hourly_visitors",
-    "streaming_error_alerts": "error_alerts",
-    "streaming_first_visits": "first_visits",
-    "streaming_login_state": "login_state",
-    "streaming_session_windows": "session_windows",
+    "streaming_daily_action_counts": ("feed_streams", "daily_action_counts"),
+    "streaming_hourly_visitors": ("feed_streams", "hourly_visitors"),
+    "streaming_error_alerts": ("feed_streams", "error_alerts"),
+    "streaming_first_visits": ("feed_streams", "first_visits"),
+    "streaming_login_state": ("feed_streams", "login_state"),
+    "streaming_session_windows": ("feed_streams", "session_windows"),
+    "streaming_login_attacks": ("login_attacks", "login_attacks"),
 }
 
 
 def find_job(name: str):
     """The job function called ``name`` in the job modules."""
     if name in STREAM_JOBS:
-        return getattr(importlib.import_module("agora.streaming.feed_streams"), STREAM_JOBS[name])
-    for module_name in MODULES[:-1]:
+        module_name, job = STREAM_JOBS[name]
+        return getattr(importlib.import_module(f"agora.streaming.{module_name}"), job)
+    for module_name in MODULES:
         module = importlib.import_module(module_name)
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_") and getattr(job, "__module__", "") == module_name:

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 BLANKS = b" \t\n\v\f\r"
 _SLOTS = 4
+#: The share of its slots that a filter fills before it is built anew.
+_LOAD = 0.8
 _EMPTY = b""
 
 
@@ -46,8 +48,8 @@ class CuckooFilter:
 
     @classmethod
     def sized(cls, keys: int) -> CuckooFilter:
-        """An empty filter with room for ``keys`` keys at a load of at most 80%."""
-        buckets = 1 << max(2, int(np.ceil(np.log2(max(1, keys) / (0.8 * _SLOTS)))))
+        """An empty filter with room for ``keys`` keys."""
+        buckets = 1 << max(2, int(np.ceil(np.log2(max(1, keys) / (_LOAD * _SLOTS)))))
         return cls(bytes(4 * _SLOTS * buckets))
 
     def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,7 +181,7 @@ def revise(
     """The index after documents were added to or deleted from the corpus.
 
     Deleted documents must have been counted before. Adding documents and then
-    deleting them restores all counts and decisions.
+    deleting them restores all counts and decisions. A filter that runs full is built anew, larger.
     """
     changes = [_count(docs, text_column).withColumn("n_docs", F.col("n_docs") * sign)
                for docs, sign in ((added, 1), (deleted, -1)) if docs is not None]
@@ -191,7 +193,12 @@ def revise(
     merged = old.unionAll(new).groupBy("key", "shard").agg(F.sum("was").alias("was"), F.sum(F.col("was") + F.col("by")).alias("n_docs"))
     merged = merged.checkpoint()
     limit = index.min_docs
-    crossed = merged.where((F.col("was") >= limit) != (F.col("n_docs") >= limit))
+    held = merged.where(F.col("n_docs") >= limit)
+    room = index.filters.select("shard", (F.length("slots") / 4 * _LOAD).alias("room"))
+    full = held.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).join(room, "shard").where("n > room").select("shard").checkpoint()
+    crossed = merged.where((F.col("was") >= limit) != (F.col("n_docs") >= limit)).join(full, "shard", "left_anti")
+    changed = crossed.unionByName(held.join(full, "shard", "left_semi"))
+    kept = index.filters.join(full, "shard", "left_anti")
 
     def change_filter(key: tuple[pa.Scalar, ...], lines: pa.Table, filters: pa.Table) -> pa.Table:
         own = filters.to_pylist()
@@ -201,7 +208,7 @@ def revise(
         found.insert([k for k, n in rows if n >= limit])
         return _filter_table(key[0].as_py(), found)
 
-    filters = crossed.groupBy("shard").cogroup(index.filters.groupBy("shard")).applyInArrow(change_filter, FILTER_SCHEMA)
+    filters = changed.groupBy("shard").cogroup(kept.groupBy("shard")).applyInArrow(change_filter, FILTER_SCHEMA)
     counts = merged.where("n_docs > 0").select("key", "n_docs", "shard")
     return _checked(spark, replace(index, counts=counts, filters=filters.checkpoint()))
 
@@ -262,7 +269,8 @@ def drop_lines(
 
     Texts are cut at ``\\n``; a NULL or empty text is one empty line. Blank lines stay.
     ``n_lines`` counts before dropping. A text that loses all lines is empty.
-    Should the filters exceed ``block_bytes``, texts pass block after block in turn.
+    Should the filters exceed ``block_bytes``, texts pass block after block in turn and are
+    written in between, so that a task holds one block at a time.
     Other columns of ``docs`` are ignored.
     """
     shards = index.shards
@@ -274,7 +282,9 @@ def drop_lines(
         F.lit(0).cast("long").alias("n_dropped"),
         text.alias("text"),
     )
-    for block in _blocks(spark, index, block_bytes):
+    for number, block in enumerate(_blocks(spark, index, block_bytes)):
+        if number:
+            out = out.checkpoint()
         shared = spark.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -47,3 +47,24 @@ def test_filter_keeps_every_key_when_crowded():
     crowded.delete(keys[:1000])
     held = crowded.contains(repeated_lines._halves(keys))
     assert held.tolist() == [False] * 1000 + [True] * 2000 + [False] * 1000
+
+
+def test_many_filter_blocks(spark):
+    rows = [(i, "\n".join(f"line {(i * 7 + j) % 90}" for j in range(30))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = repeated_lines.build_index(spark, docs, min_docs=20, keys_per_shard=20)
+    assert index.shards > 2
+    kept = repeated_lines.drop_lines(spark, docs, index, block_bytes=1)
+    assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in kept.collect()} == results(spark, docs, index)
+
+
+def test_full_filters_grow(spark):
+    def corpus(start, end):
+        return spark.createDataFrame([(i, "\n".join(f"line {j}" for j in range(start, end))) for i in range(3)], "doc_id long, text string")
+
+    index = repeated_lines.build_index(spark, corpus(0, 40), min_docs=2, keys_per_shard=100)
+    before = index.filters.first()
+    index = repeated_lines.revise(spark, index, added=corpus(40, 2000))
+    after = index.filters.first()
+    assert len(after.slots) > len(before.slots) and not after.stash
+    assert all(n == dropped == 2000 for n, dropped, _ in results(spark, corpus(0, 2000), index).values())

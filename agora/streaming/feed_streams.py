@@ -32,12 +32,13 @@ from pyspark.sql import types as T
 from agora.functions.columns import day_of, hour_of
 from agora.operators import sequence as Q
 from agora.schema import SCHEMAS
-from agora.session import is_directory, local_path, path_exists, progress_path
+from agora.session import child_folders, is_directory, local_path, path_exists, progress_path
 from agora.sources.tables import table_path
 
 LATE_AFTER_HOURS = 24
 WATERMARK = "25 hours"
 SESSION_GAP_MINUTES = 30
+MERGE_AFTER = 50
 
 
 def feed_source(root: str, name: str = "raw_events", spark: SparkSession | None = None) -> str:
@@ -85,24 +86,40 @@ def run_changes(aggregated: DataFrame, out: str) -> T.StructType:
     Returns the schema of the aggregated rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-            .write.mode("append")
-            .parquet(f"{out}/changes/attempt={uuid.uuid4().hex}")
-        )
+        batch.write.parquet(f"{out}/changes/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     _run(aggregated.writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoint")
     return aggregated.schema
 
 
 def latest(spark: SparkSession, out: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current result of a change table: the row of the latest batch per key."""
+    """Current result of a change table: the row of the latest batch per key.
+
+    Once ``MERGE_AFTER`` batches have come since the last time, the result is stored under ``out/merged``; later
+    calls read it and the batches after it, so their work does not grow with the age of the stream.
+    """
     if not path_exists(spark, f"{out}/changes"):
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(f"{out}/changes").drop("attempt")
-    values = [c for c in changes.columns if c not in keys and c != "_batch"]
-    picked = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-    return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    newest = max(int(f.rsplit("=", 1)[1]) for f in child_folders(spark, f"{out}/changes"))
+    merged, stored = _merged(spark, out)
+    values, dated = [c for c in schema.names if c not in keys], T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(dated).parquet(f"{out}/changes").where(F.col("batch") > merged).select(*dated.names)
+    if stored:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(stored).withColumn("batch", F.lit(merged)))
+    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+    current = picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    if newest - merged < MERGE_AFTER:
+        return current
+    stored = f"{out}/merged/{newest}-{uuid.uuid4().hex}"
+    current.write.parquet(stored)
+    return spark.read.schema(schema).parquet(stored)
+
+
+def _merged(spark: SparkSession, out: str) -> tuple[int, str | None]:
+    """The last batch in the newest completely stored result, and its folder; -1 and None before the first."""
+    folders = child_folders(spark, f"{out}/merged") if path_exists(spark, f"{out}/merged") else []
+    whole = [(int(f.rsplit("/", 1)[1].split("-")[0]), f) for f in folders if path_exists(spark, f"{f}/_SUCCESS")]
+    return max(whole, default=(-1, None))
 
 
 def write_late(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> None:

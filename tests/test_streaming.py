@@ -71,6 +71,22 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     assert_same_rows(got.toPandas(), oracle(root, S.DAILY_ACTION_COUNTS_SQL))
 
 
+def test_merged_changes(spark, split, tmp_path, monkeypatch):
+    """The result stays right when it is stored between runs, and later runs read no change before it."""
+    monkeypatch.setattr(S, "MERGE_AFTER", 2)
+    root, folder = split
+    live, out = tmp_path / "live", str(tmp_path / "out")
+    live.mkdir()
+    for number, name in enumerate(sorted(os.listdir(folder))):
+        shutil.copy2(os.path.join(folder, name), live)
+        if number in (1, 2, 4):
+            got = S.hourly_visitors(spark, root, out=out, source=str(live), max_files=1)
+    assert_same_rows(got.toPandas(), oracle(root, S.HOURLY_VISITORS_SQL))
+    assert len(os.listdir(f"{out}/merged")) > 1
+    read = got.inputFiles()
+    assert any("/merged/" in f for f in read) and not any("/changes/batch=0/" in f for f in read)
+
+
 def test_late_rows_go_to_side_table(spark, tmp_path):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     out = str(tmp_path / "out")

@@ -36,7 +36,7 @@ def test_stop_between_plan_and_commit_is_finished_later(spark, tmp_path):
                                                        "action_type", "status_type", "entity_type")}
     raw = read_table(spark, root, "raw_events")
     planned = L.plan_batch(spark, raw, tables, L.read_ledger(spark, target), "b1", ["event_time", "event_seq"])
-    planned.write.parquet(table_path(target, L.LEDGER))
+    L.write_plan(planned, target)
     # The job stops here, before any table is appended; the next run commits the batch.
     out = L.load_event_batch(spark, root, target=target)
     assert read_table(spark, target, "logs").count() == out.count()
@@ -146,7 +146,7 @@ def test_batches_report_their_own_rows_and_quarantine_keeps_the_feed_row(spark,
     tables = {n: read_table(spark, _root(), n) for n in ("logs", "users", "topics", "messages", "action_type", "status_type", "entity_type")}
     for batch, rows in (("b1", [(1, None, "registration", None)]), ("b2", [(2, None, "login", None), (3, None, "login", "planet")])):
         planned = L.plan_batch(spark, _feed(spark, rows), tables, L.read_ledger(spark, target), batch, ["event_time", "event_seq"])
-        planned.write.mode("append").parquet(table_path(target, L.LEDGER))
+        L.write_plan(planned, target)
     L.commit_pending(spark, target)
     reports = spark.read.parquet(table_path(target, L.REPORTS)).collect()
     assert {r["batch"]: (r["rows_appended"], r["successful_registrations"]) for r in reports} == {"b1": (1, 1), "b2": (1, 0)}
@@ -180,3 +180,37 @@ def test_new_accounts_by_hand(spark, tmp_path):
     target = str(tmp_path / "t")
     assert {tuple(r) for r in read_table(spark, target, "users").collect()} == {(42, "name 1"), (43, "name 4")}
     assert {r.id: r.user_id for r in read_table(spark, target, "logs").collect()} == {11: 42, 12: None, 13: 3, 14: 43}
+
+
+def test_a_load_reads_only_its_own_days_of_the_ledger(spark, tmp_path):
+    """Made-up feed, one event a day: later loads read as little as the first ones, and ids go on."""
+    target, last = str(tmp_path / "t"), []
+    for day in range(1, 6):
+        raw = _feed(spark, [(day * 1440, None, "registration", None)])
+        last += [r.id for r in L.load_event_batch(spark, _root(), target=target, raw=raw).collect()]
+        assert len(L.read_ledger(spark, target, L.event_days(raw)).inputFiles()) == 1
+    assert last == list(range(last[0], last[0] + 5))
+    assert len(L.read_ledger(spark, target).inputFiles()) == 5
+    accounts = [r.id for r in read_table(spark, target, "users").collect()]
+    assert sorted(accounts) == list(range(min(accounts), min(accounts) + 5))
+    # Delivered again, long after: the same event, not a new one.
+    again = L.load_event_batch(spark, _root(), target=target, raw=_feed(spark, [(1440, None, "registration", None)]))
+    assert [r.id for r in again.collect()] == last[:1]
+    assert read_table(spark, target, "logs").count() == 5
+
+
+def test_stop_halfway_through_a_commit_appends_nothing_twice(spark, tmp_path):
+    target = str(tmp_path / "t")
+    tables = {n: read_table(spark, _root(), n) for n in ("logs", "users", "topics", "messages", "action_type", "status_type", "entity_type")}
+    raw = _feed(spark, [(1, None, "registration", None), (2, None, "login", None), (3, None, "login", "planet")])
+    L.write_plan(L.plan_batch(spark, raw, tables, L.read_ledger(spark, target), "b1", ["event_time", "event_seq"]), target)
+    rows = L.read_ledger(spark, target)
+    rows.where("event_seq = 1").select(*read_table(spark, _root(), "logs").columns).write.parquet(str(tmp_path / "first"))
+    # The job stopped after writing one of two log rows and the quarantine.
+    from agora.sources.tables import append_rows
+    append_rows(spark.read.parquet(str(tmp_path / "first")), target, "logs")
+    rows.where("reason IS NOT NULL").write.parquet(table_path(target, L.QUARANTINE))
+    assert L.load_event_batch(spark, _root(), target=target, raw=raw).count() == 2
+    assert sorted(r.id for r in read_table(spark, target, "logs").collect()) == sorted(r.id for r in rows.where("id IS NOT NULL").collect())
+    assert spark.read.parquet(table_path(target, L.QUARANTINE)).count() == 1
+    assert spark.read.parquet(table_path(target, L.COMMITS)).count() == 1

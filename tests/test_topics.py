@@ -1,4 +1,5 @@
 """Threads as tables and documents, and topic recommendations."""
+import datetime as dt
 import glob
 import json
 import random
@@ -6,7 +7,15 @@ import random
 import pytest
 
 from agora.operators.recommend import recommend
-from agora.plans.topic_jobs import EXPORT_THREADS_SQL, export_threads, recommend_topics
+from agora.operators.history import topics_standing
+from agora.plans.repair_jobs import restore_forum_as_of
+from agora.plans.topic_jobs import (
+    DAILY_TOPIC_HISTORY_SQL,
+    EXPORT_THREADS_SQL,
+    daily_topic_history,
+    export_threads,
+    recommend_topics,
+)
 from agora.sources.tables import read_table
 from conftest import assert_same_rows, oracle
 
@@ -55,3 +64,25 @@ def test_every_account_gets_new_topics(spark, request, scale):
         got = offered.get(user, [])
         assert [rank for rank, _ in got] == list(range(1, size + 1))
         assert len({t for _, t in got} - seen) == size
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf001"])
+def test_topic_history(spark, request, tmp_path, scale):
+    root = request.getfixturevalue(scale)
+    found = daily_topic_history(spark, root).toPandas()
+    assert_same_rows(found, oracle(root, DAILY_TOPIC_HISTORY_SQL))
+    day = dt.date(2025, 4, 9)
+    restored = restore_forum_as_of(spark, root, dt.datetime.combine(day, dt.time.max), str(tmp_path))
+    assert list(found[found.day == day].topics_total) == [restored.where("kind = 'topic'").count()]
+
+
+def test_totals_of_topics_with_odd_lives(spark):
+    """Made-up topics: one always there, one gone on its first day, one deleted before it was created, one left."""
+    day = lambda n: dt.date(2025, 3, n)
+    lives = spark.createDataFrame(
+        [(1, None, day(4)), (2, day(2), day(2)), (3, day(5), day(3)), (4, day(3), None), (5, None, None)], "id long, first_day date, end_day date"
+    )
+    days = spark.createDataFrame([(day(n),) for n in (1, 3, 4, 9)], "day date")
+    assert {tuple(r) for r in topics_standing(days, lives).collect()} == {(day(1), 2, 1), (day(3), 3, 2), (day(4), 2, 2), (day(9), 2, 2)}
+    assert topics_standing(days.limit(0), lives).count() == 0
+    assert [tuple(r) for r in topics_standing(days.limit(1), lives.limit(0)).collect()] == [(day(1), 0, 0)]

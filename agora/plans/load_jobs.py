@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from agora import schema as S
 from agora.operators import feed as FD
 from agora.operators.logs import SUCCESS
-from agora.session import is_directory, path_exists
+from agora.session import child_files, is_directory, path_exists
 from agora.sources.tables import append_rows, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -179,11 +179,15 @@ def _append_missing(spark: SparkSession, target: str, name: str, rows: DataFrame
 
 
 def check_target(spark: SparkSession, target: str, names: tuple[str, ...] = S.FACT_TABLES) -> None:
-    """Fail unless every table that ``target`` already has is a folder, to which rows can be appended."""
+    """Fail unless every table that ``target`` already has is a folder, to which rows can be appended,
+    and its ledger is stored by day: other rows would be overlooked, and their events loaded twice."""
     for name in names:
         path = table_path(target, name)
         if path_exists(spark, path) and not is_directory(spark, path):
             raise ValueError(f"{path} is a single file; load into tables stored as folders")
+    ledger = table_path(target, LEDGER)
+    if path_exists(spark, ledger) and any(file.endswith(".parquet") for file in child_files(spark, ledger)):
+        raise ValueError(f"{ledger} is not stored by day; write its rows to a new ledger with write_plan")
 
 
 def commit_pending(spark: SparkSession, target: str, names: tuple[str, ...] = S.FACT_TABLES) -> None:

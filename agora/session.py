@@ -101,9 +101,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def _children(spark: SparkSession, path: str) -> list:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return list(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath))
+
+
 def child_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders directly under ``path``, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return [s.getPath().toString() for s in _children(spark, path) if s.isDirectory()]
+
+
+def child_files(spark: SparkSession, path: str) -> list[str]:
+    """The files directly under ``path``, through the Hadoop file system of the session."""
+    return [s.getPath().toString() for s in _children(spark, path) if not s.isDirectory()]

@@ -214,3 +214,12 @@ def test_stop_halfway_through_a_commit_appends_nothing_twice(spark, tmp_path):
     assert sorted(r.id for r in read_table(spark, target, "logs").collect()) == sorted(r.id for r in rows.where("id IS NOT NULL").collect())
     assert spark.read.parquet(table_path(target, L.QUARANTINE)).count() == 1
     assert spark.read.parquet(table_path(target, L.COMMITS)).count() == 1
+
+
+def test_ledger_that_is_not_stored_by_day_is_refused(spark, tmp_path):
+    target = str(tmp_path / "t")
+    spark.createDataFrame([], L.LEDGER_SCHEMA).write.parquet(table_path(target, L.LEDGER))
+    for load in (L.load_event_batch, L.incremental_log_load):
+        with pytest.raises(ValueError, match="not stored by day"):
+            load(spark, _root(), target=target)
+    assert os.listdir(target) == [f"{L.LEDGER}.parquet"]

@@ -18,7 +18,7 @@ def reply_edges(messages: DataFrame, topics: DataFrame) -> DataFrame:
     posts = messages.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("src"), "topic_id").agg(
         F.count(F.lit(1)).alias("w")
     )
-    edges = posts.join(owners, "topic_id").where(F.col("src") != F.col("dst"))
+    edges = posts.join(owners.hint("merge"), "topic_id").where(F.col("src") != F.col("dst"))
     return edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
 
 
@@ -32,31 +32,32 @@ def pagerank(
     the fixed point is then below ``tol * d / (1 - d)``. Every iteration writes
     the new ranks, with their change, as a reliable checkpoint, so the plan of
     the next iteration starts from stored data and stays one iteration deep.
-    The rank vector has one row per account and stays distributed.
+    The rank vector has one row per account and stays distributed: its joins are
+    merge joins, because a broadcast would send it through the driver in every iteration.
     """
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
+    edges = edges.checkpoint(eager=True)
+    ends = edges.select(F.col("src").alias("node"), F.lit(False).alias("sink")).union(edges.select("dst", F.lit(True)))
+    nodes = ends.groupBy("node").agg(F.bool_and("sink").alias("sink")).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "user_id long, rank double")
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("out")).hint("merge")
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint(eager=True)
-    dangling_nodes = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").checkpoint(eager=True)
-    ranks = nodes.withColumn("r", F.lit(1.0 / n)).checkpoint(eager=True)
+    ranks = nodes.withColumn("r", F.lit(1.0 / n))
+    dangling = nodes.where("sink").count() / n
     for _ in range(max_iter):
-        dangling = ranks.join(dangling_nodes, "node", "left_semi").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
-        flow = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+        flow = links.join(ranks.select(F.col("node").alias("src"), "r").hint("merge"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("r") * F.col("p")).alias("in")
         )
-        new_r = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("in", F.lit(0.0)) + dangling / F.lit(n))
+        new_r = F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("in", F.lit(0.0)) + F.lit(dangling / n))
         fresh = (
             ranks.withColumnRenamed("r", "old")
-            .join(flow, "node", "left")
-            .select("node", new_r.alias("r"), F.abs(new_r - F.col("old")).alias("delta"))
+            .join(flow.hint("merge"), "node", "left")
+            .select("node", "sink", new_r.alias("r"), F.abs(new_r - F.col("old")).alias("delta"))
             .checkpoint(eager=True)
         )
-        change = fresh.agg(F.sum("delta")).first()[0]
-        ranks = fresh.select("node", "r")
+        change, dangling = fresh.agg(F.sum("delta"), F.coalesce(F.sum(F.when(F.col("sink"), F.col("r"))), F.lit(0.0))).first()
+        ranks = fresh.select("node", "sink", "r")
         if change < tol:
             break
     else:

@@ -174,3 +174,17 @@ def test_ranks_that_do_not_settle_are_an_error(spark):
     edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0), (1, 3, 2.0)], "src long, dst long, w double")
     with pytest.raises(RuntimeError, match="still changed"):
         pagerank(spark, edges, max_iter=2)
+
+
+def test_ranks_are_never_broadcast(spark, monkeypatch):
+    kind, plans = type(spark.range(1)), []
+    stored = kind.checkpoint
+
+    def checkpoint(df, *args, **kwargs):
+        out = stored(df, *args, **kwargs)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(kind, "checkpoint", checkpoint)
+    assert J.reply_graph_pagerank(spark, _root("sf0.001")).count() > 0
+    assert len(plans) > 5 and not [plan for plan in plans if "Broadcast" in plan]

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from agora.operators.logs import unique_events
 from agora.plans import activity_jobs as J
+from agora.sources.tables import read_table
 from conftest import assert_same_rows, oracle
 
 JOBS = [
@@ -50,3 +52,10 @@ def test_sample_does_not_depend_on_partitioning(spark, sf001):
     a = sorted(sample_one_per_key(topics).collect())
     b = sorted(sample_one_per_key(topics.repartition(13, "title")).collect())
     assert a == b
+
+
+def test_copies_are_looked_for_after_events_are_dealt_out(spark, sf001):
+    events = unique_events(read_table(spark, sf001, "logs"), "user_id", "time")
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    before_exchange = plan.split("Exchange", 1)[1]
+    assert "Scan parquet" in before_exchange and "Aggregate" not in before_exchange

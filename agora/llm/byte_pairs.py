@@ -2,7 +2,8 @@
 
 A word is its array of bytes, held as text with one character per token. Encoding folds
 ranked merges over it: each step looks up all neighbouring pairs in a literal rank
-map, and joins every occurrence of the best one. Distinct frequent words are encoded
+map, and joins every occurrence of the best one, and of the next ones as long as no
+token just made can have a better merge. Distinct frequent words are encoded
 once and travel to the tasks as a second literal map; the rest are folded where they
 occur. Decoding looks up the bytes of each id and concatenates them.
 """
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 
 # Pieces of a text that are encoded separately. White space is Unicode's, as (?U) says.
 PIECES = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
-# Single bytes are the characters 0 to 255, longer tokens follow in the order of their ranks.
+# Tokens are characters in the order of their ranks, from this one on. Those before it stand for no token.
 _FIRST = 256
+# Every two neighbouring characters.
+_PAIRS = r"(?s)(?=(..))"
+# Characters after those of all tokens: a limit that excludes no merge, and the mark of a step without merges.
+_NO_LIMIT, _NO_MERGE = "\ue000", "\ue001"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -62,28 +67,31 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _fold(word: Column, merges: Table) -> Column:
+def _fold(word: Column, of_bytes: str, merges: Table) -> Column:
     """The tokens of a word, one character each.
 
-    ``merges`` maps two neighbouring tokens to the token they make, followed by themselves.
+    ``of_bytes`` has the token of each single byte. ``merges`` maps two neighbouring
+    tokens to the token they make, followed by themselves and the last token that can be
+    made before one of which the new token is a part. The state is that limit, the least
+    of all merges in a step, followed by the tokens.
     """
-    tokens = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
+    latin = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
+    tokens = F.translate(latin, "".join(map(chr, range(256))), of_bytes)
 
-    def best_pair(characters: Column) -> Column:
-        return F.array_min(F.transform(characters, lambda c, i: _look_up(merges, F.concat(c, F.get(characters, i + 1)))))
+    def rest(state: Column) -> Column:
+        return F.substring(state, 2, 2**31 - 1)
 
-    def merge(state: Column, _: Column) -> Column:
-        return F.when(state["done"], state).otherwise(_let(
-            _let(F.split(state["tokens"], ""), best_pair),
-            lambda best: F.struct(
-                F.when(best.isNull(), state["tokens"])
-                .otherwise(F.replace(state["tokens"], F.substring(best, 2, 2), F.substring(best, 1, 1))).alias("tokens"),
-                best.isNull().alias("done"),
-            ),
-        ))
+    def merge(state: Column, found: Column) -> Column:
+        limit = F.least(F.substring(state, 1, 1), F.substring(found, 4, 1))
+        merged = F.concat(limit, F.replace(rest(state), F.substring(found, 2, 2), F.substring(found, 1, 1)))
+        return F.when(found < state, merged).otherwise(state)
 
-    start = F.struct(tokens.alias("tokens"), F.lit(False).alias("done"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(tokens)), start, merge, lambda state: state["tokens"])
+    def step(state: Column, _: Column) -> Column:
+        pairs = F.regexp_extract_all(rest(state), F.lit(_PAIRS), F.lit(1))
+        found = F.sort_array(F.transform(pairs, lambda pair: _look_up(merges, pair)))
+        return F.when(state >= _NO_MERGE, state).otherwise(F.aggregate(found, F.concat(F.lit(_NO_MERGE), rest(state)), merge))
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(latin)), F.concat(F.lit(_NO_LIMIT), tokens), step, rest)
 
 
 class Codec:
@@ -92,12 +100,20 @@ class Codec:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.ranks = read_ranks(path)
-        self.symbols = {p: p.decode("latin-1") if len(p) == 1 else chr(_FIRST + r) for p, r in self.ranks.items()}
+        self.symbols = {p: chr(_FIRST + r) for p, r in self.ranks.items()}
+        self.of_bytes = "".join(self.symbols[bytes([b])] for b in range(256))
         if max(self.ranks.values()) + _FIRST >= 0xD800:
             raise ValueError("vocabularies of more than 55,000 entries have no room in one character per token")
         splits = ((p[:i], p[i:], s) for p, s in self.symbols.items() for i in range(1, len(p)))
-        pairs = ((self.symbols[a] + self.symbols[b], s) for a, b, s in splits if a in self.symbols and b in self.symbols)
-        self.merges = _literal_map(spark, spark.createDataFrame([(pair, made + pair) for pair, made in pairs], "key string, value string"))
+        pairs = [(self.symbols[a], self.symbols[b], s) for a, b, s in splits if a in self.symbols and b in self.symbols]
+        # Entries are made of older ones, so an older entry is complete before its newer part exists.
+        limits: dict[str, str] = {}
+        for a, b, made in pairs:
+            for part in (a, b):
+                if made > part:
+                    limits[part] = min(limits.get(part, _NO_LIMIT), chr(ord(made) - 1))
+        rows = [(a + b, made + a + b + limits.get(made, _NO_LIMIT)) for a, b, made in pairs]
+        self.merges = _literal_map(spark, spark.createDataFrame(rows, "key string, value string"))
 
     def _whole_words(self) -> DataFrame:
         """Entries that are text; a word equal to an entry is one token, whatever the merges say."""
@@ -121,7 +137,7 @@ class Codec:
                 break
             least = n
         merges, parts = self.merges
-        tokens = _let(F.col("merges"), lambda merges: _fold(F.col("word"), (merges, parts)))
+        tokens = _let(F.col("merges"), lambda merges: _fold(F.col("word"), self.of_bytes, (merges, parts)))
         chosen = counts.where(F.col("n") >= least).withColumn("merges", merges)
         return chosen.select(F.col("word").alias("key"), tokens.alias("value"))
 
@@ -137,21 +153,16 @@ class Codec:
         whole = self._whole_words()
         known = self.frequent_words(texts, frequent).join(whole, "key", "left_anti").unionAll(whole).checkpoint()
         table, parts = _literal_map(self.spark, known)
-        of_byte = F.array(*[F.lit(self.ranks[bytes([b])]) for b in range(_FIRST)])
 
         def encoded(known: Column, merges: Column) -> Column:
             words = F.regexp_extract_all("text", F.lit(PIECES), F.lit(0))
-            found = F.transform(words, lambda w: F.coalesce(_look_up((known, parts), w), _fold(w, (merges, self.merges[1]))))
+            found = F.transform(words, lambda w: F.coalesce(_look_up((known, parts), w), _fold(w, self.of_bytes, (merges, self.merges[1]))))
             return F.array_join(found, "")
 
-        def rank(token: Column) -> Column:
-            code = F.ascii(token)
-            return F.when(code < _FIRST, F.get(of_byte, code)).otherwise(code - _FIRST)
-
         tokens = _let(F.col("known"), lambda known: _let(F.col("merges"), lambda merges: encoded(known, merges)))
         split = F.when(F.col("tokens") == "", F.array().cast("array<string>")).otherwise(F.split("tokens", ""))
         texts = texts.withColumns({"known": table, "merges": self.merges[0]})
-        return texts.select("doc_id", tokens.alias("tokens")).select("doc_id", F.transform(split, rank).alias("ids"))
+        return texts.select("doc_id", tokens.alias("tokens")).select("doc_id", F.transform(split, lambda token: F.ascii(token) - _FIRST).alias("ids"))
 
     def decode(self, encoded: DataFrame, ids_column: str = "ids", data_column: str = "data") -> DataFrame:
         """``encoded`` with the bytes that its ids stand for in ``data``; NULL if an id is NULL or unknown."""

@@ -40,3 +40,12 @@ def test_unknown_ids_and_empty_tables(spark, codec):
     ids = spark.createDataFrame([([0, 60_000],), ([],), (None,)], "ids array<int>")
     assert [r.data for r in codec.decode(ids).collect()] == [None, b"", None]
     assert codec.encode(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_rare_words_with_several_merges_a_step_match_the_library(spark, codec, library):
+    rng = random.Random(2)
+    parts = ["en", "th", "elle", "tion", "oure", "é", "ing", "pa", "sh", "aa", "a", "ß", "中", "1", "9"]
+    words = [" " + "".join(rng.choice(parts) for _ in range(rng.randrange(1, 9))) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    got = codec.encode(docs, frequent=0).collect()
+    assert {r.doc_id: r.ids for r in got} == {i: library.encode_ordinary(w) for i, w in enumerate(words)}
